@@ -12,7 +12,7 @@ from tidemark.operators import ingest
 from tidemark.operators.sequence import keyed_sequence
 from tidemark.plans.feed import Feed
 from tidemark.session import scratch_dir
-from tidemark.sources import tables
+from tidemark.sources import files, tables
 from tidemark.spec import ALL_KEY_PARTS, ENTITIES, MEMBERSHIP, PROFILE
 
 
@@ -224,3 +224,25 @@ def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
         e = r.select("entity", "ingestion_timestamp", F.explode(allp).alias("path"))
         out.append(e.groupBy("entity", "path").agg(F.count(F.lit(1)).alias("rows"), F.min("ingestion_timestamp").alias("first_seen")))
     return out[0].unionByName(out[1])
+
+
+def raw_log(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """The raw log every delivery of ``entity`` leaves behind, in one plan:
+    the same rows the per-file load jobs append, judged all at once."""
+    return Feed(spark, folder).raw(entity).select(*ingest.RAW_COLUMNS)
+
+
+def file_line_offsets(spark: SparkSession, landing: str) -> DataFrame:
+    """Non-blank records of every delivered file under ``landing``, numbered
+    from zero in file order, blank lines counted.
+
+    Files lie as :data:`tidemark.sources.files.LANDED_FILES` describes.
+    Numbering is exact however many splits a file is read in (see
+    :func:`tidemark.sources.files.read_lines`).
+    """
+    lines = files.read_lines(spark, files.landed_glob(landing))
+    return lines.where(~F.col("line").rlike(text.BLANK_LINE)).select(
+        F.regexp_extract("file_path", r"delivery_id=([0-9]+)/", 1).cast("long").alias("delivery_id"),
+        F.col("line_no").alias("batch_offset"),
+        "line",
+    )

@@ -59,6 +59,14 @@ class FileSystem:
     def touch(self, p: str) -> None:
         self._fs(p).create(self._path(p), False).close()
 
+    def glob(self, pattern: str) -> list[str]:
+        """Paths of the files matching a Hadoop glob, sorted."""
+        found = self._fs(pattern).globStatus(self._path(pattern)) or []
+        return sorted(str(s.getPath().toString()) for s in found if s.isFile())
+
+    def set_modified(self, p: str, millis: int) -> None:
+        self._fs(p).setTimes(self._path(p), millis, -1)
+
 
 @dataclass(frozen=True)
 class RunUnit:
