@@ -125,3 +125,56 @@ def with_typed(df: DataFrame, payload_col: str, schema: T.StructType, out: str)
     for f in scalars[1:]:
         fixed = fixed.withField(f.name, read_scalar(F.col(f"_t_v_{f.name}"), F.col(f"_t_k_{f.name}"), f.dataType))
     return drop_top_fields(d.withColumn(out, fixed), prefix="_t")
+
+
+def _sent(v: Column) -> Column:
+    """Whether a variant holds a value other than JSON null."""
+    k = kind_of(v)
+    return k.isNotNull() & (k != "null")
+
+
+def _lost(path: str, raw: Column, typed: Column) -> Column:
+    """array<struct<path, value>>: the raw value at ``path`` if it was sent and typing nulled it."""
+    hit = F.struct(F.lit(path).alias("path"), F.to_json(raw).alias("value"))
+    return F.when(_sent(raw) & typed.isNull(), F.array(hit)).otherwise(F.array().cast(f"array<{_HIT}>"))
+
+
+_HIT = "struct<path:string,value:string>"
+
+
+def _lost_in_list(path: str, raw_list: Column, typed_list: Column, element: T.DataType) -> Column:
+    """Lost values inside a list, its elements paired with the typed list by position."""
+    pairs = F.transform(raw_list, lambda x, i: F.struct(x.alias("r"), F.element_at(typed_list, i + 1).alias("t")))
+
+    def lost_in_element(e: Column) -> Column:
+        if not isinstance(element, T.StructType):
+            return _lost(f"{path}[]", e["r"], e["t"])
+        not_object = F.when(
+            ~kind_of(e["r"]).isin("object", "null") & e["t"].isNull(),
+            F.array(F.struct(F.lit(f"{path}[]").alias("path"), F.to_json(e["r"]).alias("value"))),
+        ).otherwise(F.array().cast(f"array<{_HIT}>"))
+        fields = [_lost(f"{path}[].{f.name}", F.try_variant_get(e["r"], f"$.{f.name}", "variant"), e["t"][f.name])
+                  for f in element.fields]
+        return F.concat(not_object, *fields)
+
+    return F.coalesce(F.flatten(F.transform(pairs, lost_in_element)), F.array().cast(f"array<{_HIT}>"))
+
+
+def uncastable(payload: Column, typed: Column, schema: T.StructType) -> Column:
+    """Every leaf of a JSON payload that holds a value which typing into
+    ``schema`` turned into null, as array<struct<path, value>>; ``value`` is
+    the raw JSON text.  List elements are written ``name[]``
+    (``phones[].is_primary``); a list sent as something else is ``name``."""
+    v = F.parse_json(payload)
+    parts = []
+    for f in schema.fields:
+        raw = F.try_variant_get(v, f"$.{f.name}", "variant")
+        if isinstance(f.dataType, T.ArrayType):
+            parts.append(F.when(~kind_of(raw).isin("array", "null") & typed[f.name].isNull(),
+                                F.array(F.struct(F.lit(f.name).alias("path"), F.to_json(raw).alias("value"))))
+                         .otherwise(F.array().cast(f"array<{_HIT}>")))
+            raw_list = F.try_variant_get(v, f"$.{f.name}", "array<variant>")
+            parts.append(_lost_in_list(f.name, raw_list, typed[f.name], f.dataType.elementType))
+        else:
+            parts.append(_lost(f.name, raw, typed[f.name]))
+    return F.concat(*parts)

@@ -74,3 +74,23 @@ def keyed_sequence(
     drop += [f"_lag_{c}" for c in prev] + [f"_sprev_{c}" for c in prev]
     drop += [f"_lead_{c}" for c in nxt] + [f"_snext_{c}" for c in nxt]
     return out.drop(*drop)
+
+
+def keyed_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *,
+                      segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Adds ``out``: the largest ``value`` among a key's rows up to and
+    including this one, in ``order`` (a dense 1-based position per key).
+
+    Rows are cut into segments of ``segment_rows`` consecutive positions;
+    the running max is a window within a segment plus the max of the key's
+    earlier segments, taken from a small per-segment summary.
+    """
+    keys = list(keys)
+    d = df.withColumn("_seg", F.floor((F.col(order) - 1) / F.lit(segment_rows)))
+    within = Window.partitionBy(*keys, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in", F.max(value).over(within))
+    seg = d.groupBy(*keys, "_seg").agg(F.max(value).alias("_segmax"))
+    before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    seg = seg.select(*keys, "_seg", F.max("_segmax").over(before).alias("_before"))
+    j = d.join(seg, [*keys, "_seg"])
+    return j.withColumn(out, F.greatest("_in", "_before")).drop("_seg", "_in", "_before")

@@ -54,6 +54,10 @@ class Feed:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep(self, df: DataFrame, name: str = "step") -> DataFrame:
+        """Materializes a derived table the same way the feed's own steps are."""
+        return self._keep(df, name)
+
     # -- deliveries and lines -------------------------------------------------
     def deliveries(self, entity: str | None = None) -> DataFrame:
         return tables.deliveries(self.spark, self.folder, entity)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import text
+from tidemark.functions import text, typing
 from tidemark.functions.keys import bad_parts, key_text
 from tidemark.operators import ingest
 from tidemark.operators.sequence import keyed_sequence
@@ -246,3 +246,23 @@ def file_line_offsets(spark: SparkSession, landing: str) -> DataFrame:
         F.col("line_no").alias("batch_offset"),
         "line",
     )
+
+
+def uncastable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entity and leaf path: raw rows with a valid key holding a value
+    there that typing turned into null, and how many distinct such values."""
+    f = Feed(spark, folder)
+    out = []
+    for spec in (PROFILE, MEMBERSHIP):
+        r = f.raw(spec.name).where("key_valid")
+        hits = r.select(
+            F.lit(spec.name).alias("entity"), "batch_id", "batch_offset",
+            F.explode(typing.uncastable(F.col("payload"), F.col(spec.struct_name), spec.payload)).alias("hit"))
+        out.append(hits.select("entity", "batch_id", "batch_offset", "hit.path", "hit.value"))
+    hits = out[0].unionByName(out[1])
+    # Per row and path once, so a row with many bad list elements counts once.
+    rows = hits.select("entity", "path", "batch_id", "batch_offset").distinct().groupBy("entity", "path").agg(
+        F.count(F.lit(1)).alias("rows"))
+    values = hits.select("entity", "path", "value").distinct().groupBy("entity", "path").agg(
+        F.count(F.lit(1)).alias("distinct_values"))
+    return rows.join(values, ["entity", "path"])

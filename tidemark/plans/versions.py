@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.keys import key_text
 from tidemark.operators import history as H
 from tidemark.operators import runs as R
-from tidemark.operators.sequence import keyed_sequence
+from tidemark.functions import patch
+from tidemark.operators.sequence import keyed_running_max, keyed_sequence
 from tidemark.plans.feed import Feed
 from tidemark.spec import ALL_KEY_PARTS, MEMBERSHIP, OPEN_END, PROFILE, EntitySpec
 
@@ -337,3 +338,29 @@ def customer_change_timeline(spark: SparkSession, folder: str) -> DataFrame:
                        order_within=[F.col("program_id").asc_nulls_first(), F.col("membership_id").asc_nulls_first(), F.col("_e")],
                        segment_rows=f.segment_rows)
     return s.select("source_type", "source_id", "entity", "batch_id", "batch_offset", "valid_from", "action", F.col("position").alias("seq"))
+
+
+def version_json_patch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile version with a JSON Patch from its predecessor's payload.
+
+    An INSERT has the empty patch, an UPDATE the patch from the previous
+    version, and a NOOP repeats the patch of the key's latest INSERT or
+    UPDATE.  Predecessors are found by equi-joins on (key, position), and a
+    NOOP's latest change by a segmented running max, so no task holds a
+    whole key.
+    """
+    f = Feed(spark, folder)
+    keys = PROFILE.key_names
+    h = f.history(PROFILE.name).select("batch_id", "batch_offset", *keys, "action", "position")
+    payloads = f.raw(PROFILE.name).select("batch_id", "batch_offset", "payload")
+    h = h.join(payloads, ["batch_id", "batch_offset"])
+    changed = h.where(F.col("action") != H.NOOP)
+    prev = h.select(*keys, (F.col("position") + 1).alias("position"), F.col("payload").alias("_prev"))
+    diffs = changed.join(prev, [*keys, "position"], "left").select(
+        *keys, "position",
+        F.when(F.col("action") == H.INSERT, F.lit("[]")).otherwise(patch.json_patch("_prev", "payload")).alias("diff"))
+    diffs = f.keep(diffs, "patches")
+    marked = h.withColumn("_changed", F.when(F.col("action") != H.NOOP, F.col("position")))
+    marked = keyed_running_max(marked, keys, "position", "_changed", "_from", segment_rows=f.segment_rows)
+    out = marked.join(diffs.withColumnRenamed("position", "_from"), [*keys, "_from"], "left")
+    return out.select("batch_id", "batch_offset", *keys, "action", "diff")
