@@ -152,7 +152,9 @@ class TableStore:
         """Writes one load (or backfill) as a new unit in a single job.
         ``rows`` carries the raw columns and ``load_us``."""
         unit = f"{self.raw_dir(entity)}/unit={first_us:020d}-{uuid.uuid4().hex[:12]}"
-        rows.select(*RAW_SCHEMA.fieldNames(), "load_us").write.partitionBy("load_us").parquet(unit)
+        # One file per load, so a reader taking whole files never splits a load.
+        rows = rows.select(*RAW_SCHEMA.fieldNames(), "load_us").repartition("load_us")
+        rows.write.partitionBy("load_us").parquet(unit)
         return unit
 
     # -- entity table ------------------------------------------------------------
