@@ -14,8 +14,8 @@ def data_dir() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="tidemark-tests-")
     s = build_session("local[4]", shuffle_partitions=8, app="tidemark-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", scratch)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(scratch)
     yield s
 
 
