@@ -1,40 +1,55 @@
-"""Connected components of a bipartite membership graph by label propagation.
-
-Nodes are entities (a composite key) and groups (e.g. an email address) that
-link them.  Every entity starts labelled with its own key; each round a
-group takes the least label of its entities and each entity the least label
-of its groups, until no label changes.  Rounds are joins and aggregates with
-map-side combining, so a group shared by very many entities is reduced
-before it is shuffled.  The labelled table is written to the shared folder
-every round, which keeps the lineage short and each round restartable.
+"""Connected components of a graph given by its edges.
+
+Each round first links every node's larger neighbours to the least node
+around it, then does the same with its smaller ones.  Paths shrink by a
+factor each round, so long chains need few rounds, and no round count stops
+the work early.  A node's least neighbour is found with map-side combining
+and joined back, so a node with very many edges is never gathered in a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import scratch_dir
-
-
-def connected_components(spark: SparkSession, members: DataFrame, group: str, keys: list[str],
-                         *, max_rounds: int = 64) -> DataFrame:
-    """One row per entity key with ``cluster_<key>`` columns naming the least
-    key of its component.  ``members`` has one row per (group, entity)."""
-    edges = members.select(group, *keys).distinct()
-    lab = F.struct(*[F.col(k) for k in keys])
-    labels = edges.select(*keys).distinct().withColumn("label", lab)
-    for _ in range(max_rounds):
-        g = edges.join(labels, keys).groupBy(group).agg(F.min("label").alias("glabel"))
-        new = edges.join(g, group).groupBy(*keys).agg(F.min("glabel").alias("label"))
-        joined = new.join(labels.withColumnRenamed("label", "old"), keys)
-        path = scratch_dir(spark, "components")
-        joined.write.parquet(path)
-        stored = spark.read.parquet(path)
-        changed = stored.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = stored.select(*keys, "label")
-        if changed == 0:
-            break
+from tidemark.session import checkpointed
+
+
+def _relink(edges: DataFrame, upward: bool) -> DataFrame:
+    """Link the larger (``upward``) or smaller neighbours of each node to its least one."""
+    around = edges.union(edges.select("v", "u")) if upward else edges
+    least = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
+    joined = around.join(least, "u")
+    if upward:
+        out = joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("least").alias("v"))
     else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(*keys, *[F.col(f"label.{k}").alias(f"cluster_{k}") for k in keys])
+        out = joined.select(F.col("v").alias("u"), F.col("least").alias("v")).union(
+            least.select("u", F.col("least").alias("v")))
+    return out.where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least node of its component, for every node of an edge.
+
+    ``edges`` has two columns of one orderable type; direction, repeats and
+    loops don't matter, and edges with a null end are ignored.
+    """
+    a, b = edges.columns
+    pairs = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull())
+    loops = pairs.where(F.col("u") == F.col("v")).select(F.col("u").alias("node"), F.col("u").alias("root"))
+    now = checkpointed(pairs.where(F.col("u") != F.col("v")).distinct())
+    state = _state(now)
+    while state[0]:
+        now = checkpointed(_relink(_relink(now, upward=True), upward=False))
+        before, state = state, _state(now)
+        if state == before:
+            break
+    linked = now.select(F.col("u").alias("node"), F.col("v").alias("root"))
+    roots = now.select(F.col("v").alias("node"), F.col("v").alias("root"))
+    return linked.union(roots).union(loops).groupBy("node").agg(F.min("root").alias("root"))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """A fingerprint of an edge set; equal for two rounds when nothing changed."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())

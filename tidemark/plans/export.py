@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import contracts as C
 from tidemark.operators import documents as D
+from tidemark.operators.components import connected_components
 from tidemark.plans.feed import Feed
 from tidemark.presets import PROFILE_CONTRACT
 from tidemark.session import scratch_dir
@@ -212,13 +213,17 @@ def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
                                             F.count_distinct(*DOC_KEY).alias("documents"))
 
 
+def _addresses(feed: Feed) -> DataFrame:
+    """One row per current customer and distinct lower-cased address."""
+    listed = feed.current(PROFILE.name).select(*DOC_KEY, F.explode("customer_profile.emails").alias("e"))
+    return listed.select(*DOC_KEY, F.lower("e.email").alias("email")).where(F.col("email").isNotNull()).distinct()
+
+
 def shared_email_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses held by two or more current customers (allowed, so reported)."""
-    c = Feed(spark, folder).current(PROFILE.name)
-    e = c.select(*DOC_KEY, F.explode("customer_profile.emails").alias("e")).select(
-        *DOC_KEY, F.lower(F.col("e.email")).alias("email")).where(F.col("email").isNotNull()).distinct()
-    g = e.groupBy("email").agg(F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list(F.struct(*DOC_KEY))).alias("keys"))
-    return g.where(F.col("customers") >= 2)
+    holders = _addresses(Feed(spark, folder)).groupBy("email").agg(
+        F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list(F.struct(*DOC_KEY))).alias("keys"))
+    return holders.where(F.col("customers") >= 2)
 
 
 def generic_contract_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,14 +258,14 @@ def generic_contract_validation(spark: SparkSession, folder: str) -> DataFrame:
     return C.validate(docs, contract)
 
 
-def shared_email_clusters(spark: SparkSession, folder: str, max_rounds: int = 64) -> DataFrame:
+def shared_email_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers linked, directly or through others, by shared addresses."""
-    from tidemark.operators.components import connected_components
-
-    shared = shared_email_customers(spark, folder)
-    members = shared.select("email", F.explode("keys").alias("k")).select(
-        "email", F.col("k.source_type").alias("source_type"), F.col("k.source_id").alias("source_id"))
-    comps = connected_components(spark, members, "email", DOC_KEY, max_rounds=max_rounds)
-    size = comps.groupBy("cluster_source_type", "cluster_source_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(size, ["cluster_source_type", "cluster_source_id"]).select(
-        *DOC_KEY, "cluster_source_type", "cluster_source_id", "cluster_size")
+    key = F.struct(*DOC_KEY)
+    used = _addresses(Feed(spark, folder)).select("email", key.alias("key"))
+    least = used.groupBy("email").agg(F.min("key").alias("least"))
+    links = used.join(least, "email").where(F.col("key") != F.col("least")).select("key", "least")
+    comps = connected_components(links)
+    size = comps.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(size, "root").select(
+        *[F.col(f"node.{k}").alias(k) for k in DOC_KEY],
+        *[F.col(f"root.{k}").alias(f"cluster_{k}") for k in DOC_KEY], "cluster_size")
