@@ -18,7 +18,6 @@ CHUNK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -117,10 +116,10 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     m = len(words) - n + 1
     if m <= 0:
         return np.empty(0, np.uint64)
-    out = words[:m].copy()
-    for j in range(1, n):
-        out = out * _STEP + words[j : j + m]
-    return mix(out)
+    up, down = _Powers.upto(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=total[1:])
+    return mix((total[n:] - total[:m]) * down[:m])
 
 
 def shingle_set(words: np.ndarray, n: int = 5) -> np.ndarray:

@@ -16,6 +16,7 @@ import heapq
 import json
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,12 @@ class Encoder:
             return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+@cache
+def _encoder(content: bytes) -> Encoder:
+    """One encoder for all tasks of a worker."""
+    return Encoder(content)
+
+
 def balanced(sizes: list[int], capacity: int) -> list[list[int]]:
     """Indices of ``sizes`` in nearly equal windows, none over ``capacity`` (which no single size exceeds)."""
     count = max(1, -(-sum(sizes) // capacity))
@@ -85,7 +92,7 @@ def _cut(content, keep_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     """Each document's pieces: full sequences, then its tail in parts of ``TAIL_TOKENS``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content.value)
+        encoder = _encoder(content.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows, kept = [], []
