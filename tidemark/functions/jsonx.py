@@ -33,23 +33,24 @@ def parse_object(line: Column) -> Column:
     """The line's top-level object as ``map<string, variant>``; null unless the
     line is exactly one JSON object with optional JSON white space around it.
 
-    The parser accepts trailing text after a value, so the line is parsed
-    wrapped in brackets (trailing text then breaks the array) and must also
-    end with a closing brace (which rules out a stray closing bracket).
+    The parser ignores text after a complete value, so the line is parsed as
+    the first element of an array whose second is a hash of the line: other
+    text in the line would end the array early or displace the hash.
     """
     return object_of(line, wrapped_objects(line))
 
 
 def wrapped_objects(line: Column) -> Column:
-    """The line parsed inside brackets as an array of objects (null otherwise)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    return F.try_variant_get(wrapped, "$", "array<map<string,variant>>")
+    """The line and its hash parsed as one array (null if that fails)."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
+    return F.try_variant_get(wrapped, "$", "array<variant>")
 
 
-def object_of(line: Column, objects: Column) -> Column:
+def object_of(line: Column, values: Column) -> Column:
+    whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "bigint") == F.xxhash64(line))
     return F.when(
-        line.rlike(text.STARTS_WITH_OBJECT) & line.rlike(text.ENDS_WITH_OBJECT) & (F.size(objects) == 1),
-        objects.getItem(0),
+        line.rlike(text.STARTS_WITH_OBJECT) & line.rlike(text.ENDS_WITH_OBJECT) & whole,
+        F.try_variant_get(F.get(values, F.lit(0)), "$", "map<string,variant>"),
     )
 
 

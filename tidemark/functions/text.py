@@ -20,9 +20,9 @@ BLANK_LINE = r"(?U)^[\s\x{1C}-\x{1F}]*$"
 STARTS_WITH_OBJECT = r"^[ \t\r\n]*\{"
 ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 # Hiragana U+3041..U+3096 and the prolonged sound mark U+30FC, optionally one final line feed.
-HIRAGANA_ONLY = "^[ぁ-ゖー]+\n?$"
+HIRAGANA_ONLY = r"^[ぁ-ゖー]+\n?\z"
 # A plus sign and one to three Unicode decimal digits, optionally one final line feed.
-COUNTRY_CODE = r"^\+\p{Nd}{1,3}\n?$"
+COUNTRY_CODE = r"^\+\p{Nd}{1,3}\n?\z"
 # A decimal integer with optional sign and optional surrounding white space.
 DECIMAL_INTEGER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -30,7 +30,7 @@ DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Lineage processed_at: a date, or a date-time with 'T' or space, optional fraction and zone.
 LINEAGE_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 # Email grammar: one '@', no white space; a local part of 1-64 characters from

@@ -113,5 +113,6 @@ def raw_from_decisions(decisions: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def load_us(ts: Column) -> Column:
-    """Microseconds since the epoch of a load time, used to name load partitions."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since the epoch of a zone-less load time read as UTC, whatever the session's zone."""
+    since = ts.cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

@@ -236,15 +236,13 @@ def generic_contract_validation(spark: SparkSession, folder: str) -> DataFrame:
     from tidemark.operators.contracts import Field, Model, RecordRule
 
     f = Feed(spark, folder)
-    f.current(PROFILE.name).createOrReplaceTempView("current_profile")
-    f.current(MEMBERSHIP.name).createOrReplaceTempView("current_membership")
     docs = spark.sql("""
         SELECT m.source_type, m.source_id, m.program_id, m.membership_id,
                p.customer_profile.last_name AS last_name, p.customer_profile.first_name AS first_name,
                m.membership.rank_name AS rank_name, m.membership.status AS status, m.metadata AS etl_metadata
-        FROM current_membership m LEFT JOIN current_profile p
+        FROM {memberships} m LEFT JOIN {profiles} p
           ON m.source_type = p.source_type AND m.source_id = p.source_id
-    """)
+    """, memberships=f.current(MEMBERSHIP.name), profiles=f.current(PROFILE.name))
     contract = Model(
         fields=(
             Field("last_name", required=True, non_blank=True),

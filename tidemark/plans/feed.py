@@ -39,6 +39,7 @@ class Feed:
         self.materialize = materialize
         self._raw: dict[str, DataFrame] = {}
         self._parsed: dict[str, DataFrame] = {}
+        self._decisions: dict[str, DataFrame] = {}
         self._hist: dict[tuple, DataFrame] = {}
         self._sched: dict[str, DataFrame] = {}
 
@@ -71,18 +72,24 @@ class Feed:
     def all_parsed_lines(self) -> DataFrame:
         return self.parsed_lines(PROFILE.name).unionByName(self.parsed_lines(MEMBERSHIP.name))
 
+    def decisions_of(self, entity: str) -> DataFrame:
+        """The load's decision on every delivery of one entity."""
+        if entity not in self._decisions:
+            stats = ingest.delivery_line_stats(self.parsed_lines(entity))
+            self._decisions[entity] = self._keep(ingest.load_decisions_from_stats(self.deliveries(entity), stats))
+        return self._decisions[entity]
+
     @cached_property
     def decisions(self) -> DataFrame:
-        """batch_load_decisions for both entities."""
-        stats = ingest.delivery_line_stats(self.all_parsed_lines())
-        return self._keep(ingest.load_decisions_from_stats(self.deliveries(), stats))
+        """The load's decisions for both entities."""
+        return self.decisions_of(PROFILE.name).unionByName(self.decisions_of(MEMBERSHIP.name))
 
     # -- raw log ---------------------------------------------------------------
     def raw(self, entity: str) -> DataFrame:
         """The raw log of one entity with keys, key_valid, run assignment and typed payload."""
         if entity not in self._raw:
             spec = ENTITIES[entity]
-            decisions = self.decisions.where(F.col("entity") == entity)
+            decisions = self.decisions_of(entity)
             raw = ingest.raw_from_decisions(decisions, self.parsed_lines(entity))
             keyed = H.with_keys(raw, spec)
             typed = H.with_typed(keyed, spec).withColumn(

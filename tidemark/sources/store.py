@@ -118,9 +118,10 @@ class TableStore:
         nxt = gen + 1
         raw, ent = f"{self.root}/raw_{spec.name}/gen={nxt}", f"{self.root}/{spec.name}/gen={nxt}"
         self.fs.mkdirs(raw)
-        self.fs.touch(f"{raw}/_CREATED")
         self.fs.mkdirs(ent)
-        self.fs.touch(f"{ent}/_CREATED")
+        for marker in (f"{raw}/_CREATED", f"{ent}/_CREATED"):  # an earlier attempt may have left the first
+            if not self.fs.exists(marker):
+                self.fs.touch(marker)
         return True
 
     # -- raw log -----------------------------------------------------------------
@@ -148,10 +149,11 @@ class TableStore:
         """Whether the raw log already holds rows of ``batch_id``."""
         return not self.read_raw(entity).where(F.col("batch_id") == F.lit(batch_id)).select("batch_id").limit(1).isEmpty()
 
-    def append_raw(self, entity: str, rows: DataFrame, first_us: int) -> str:
+    def append_raw(self, entity: str, rows: DataFrame, last_us: int) -> str:
         """Writes one load (or backfill) as a new unit in a single job.
-        ``rows`` carries the raw columns and ``load_us``."""
-        unit = f"{self.raw_dir(entity)}/unit={first_us:020d}-{uuid.uuid4().hex[:12]}"
+        ``rows`` carries the raw columns and ``load_us``; the unit is named
+        after its latest load, which the next load must follow."""
+        unit = f"{self.raw_dir(entity)}/unit={last_us:020d}-{uuid.uuid4().hex[:12]}"
         # One file per load, so a reader taking whole files never splits a load.
         rows = rows.select(*RAW_SCHEMA.fieldNames(), "load_us").repartition("load_us")
         rows.write.partitionBy("load_us").parquet(unit)

@@ -26,12 +26,9 @@ def deliveries(spark: SparkSession, folder: str, entity: str | None = None) -> D
 
 
 def lines(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    """Delivered lines of one entity, with their delivery's entity attached.
-
-    Rows equal in (delivery_id, line_no) are copies, so one is kept.
-    """
+    """Delivered lines of one entity, with their delivery's entity attached; (delivery_id, line_no) is unique."""
     df = read_table(spark, folder, LINES_TABLE[entity]).select("delivery_id", "line_no", "line")
-    return df.dropDuplicates(["delivery_id", "line_no"]).withColumn("entity", F.lit(entity))
+    return df.withColumn("entity", F.lit(entity))
 
 
 def all_lines(spark: SparkSession, folder: str) -> DataFrame:
