@@ -147,13 +147,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     75 % similar (Jaccard); ``component_id`` is the least id reachable over
     links and ``kept`` marks that document.  Fewer than five words make one
     shingle.  A document without text or words has an empty set and is a
-    component of its own.  An empty table gives an empty result.
+    component of its own.  A row without an id is kept and joins no other.
+    An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = checkpointed(texts.mapInArrow(
         _signatures, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"))
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = marked.where("n_shingles > 0").groupBy(*same_set).agg(
+    classes = marked.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(
         F.min("doc_id").alias("rep"), F.any_value("signature").alias("signature"))
     classes = checkpointed(classes)
     families = checkpointed(_families(classes))
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         *same_set, F.coalesce("root", "rep").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return marked.join(placed, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:
