@@ -3,7 +3,7 @@
 A delivered line is parsed as a variant.  Variant objects keep their names
 sorted by code point at every depth, so rendering a variant with ``to_json``
 gives a canonical text: name order, spacing and escapes vanish, numbers are
-normalised (``1`` and ``1.0`` render alike), nulls and array order stay.
+normalised (``1``, ``1.0`` and ``1e0`` render alike), nulls and array order stay.
 
 Parsing needs ``spark.sql.variant.allowDuplicateKeys=true`` so that a
 repeated name keeps its last value instead of failing the whole line; see
@@ -20,33 +20,54 @@ from tidemark.functions.typing import kind_of
 from tidemark.spec import LINEAGE_FIELD, RESERVED_FIELDS
 
 
-def line_kind(line: Column) -> Column:
-    """'blank', 'object' or 'malformed' for one delivered line."""
-    return (
-        F.when(line.rlike(text.BLANK_LINE), F.lit("blank"))
-        .when(parse_object(line).isNotNull(), F.lit("object"))
-        .otherwise(F.lit("malformed"))
-    )
+# A JSON number with an exponent of one or two digits: sign, whole part, fraction, exponent.
+_EXPONENT_NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([+-]?0*[0-9]{1,2})$"
+# Where such a number may stand in a line; strings can hold it as well.
+_MAYBE_EXPONENT = r"[:\[,][ \t\r\n]*-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]"
 
 
-def parse_object(line: Column) -> Column:
-    """The line's top-level object as ``map<string, variant>``; null unless the
-    line is exactly one JSON object with optional JSON white space around it.
+def _plain_number(token: Column) -> Column:
+    """``15e-1`` as ``1.5``; any other token as it is."""
+    part = lambda i: F.regexp_extract(token, _EXPONENT_NUMBER, i)
+    digits = F.concat(part(2), part(3))
+    point = F.char_length(part(2)) + part(4).cast("int")
+    whole = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, "0"))
+    fraction = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, F.length(digits)))
+    plain = F.concat(part(1), F.regexp_replace(whole, "^0+(?=[0-9])", ""), F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(F.lit("")))
+    return F.when(token.rlike(_EXPONENT_NUMBER), plain).otherwise(token)
 
-    The parser ignores text after a complete value, so the line is parsed as
-    the first element of an array whose second is a hash of the line: other
-    text in the line would end the array early or displace the hash.
+
+def plain_numbers(line: Column) -> Column:
+    """The line with exponent numbers outside strings written out.
+
+    The parser reads ``1e2`` as a double and ``100`` as an integer, which it
+    renders differently.  Escaped backslashes and quotes are set aside as
+    control characters, which JSON text can't hold, so the remaining quotes
+    split the line into strings (odd parts) and structure (even parts).
+    Numbers with longer exponents are doubles in either spelling.
     """
-    return object_of(line, wrapped_objects(line))
+    masked = F.replace(F.replace(line, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    tokens = lambda part: F.regexp_extract_all(part, F.lit("[-+0-9.eE]++|[^-+0-9.eE]++"), F.lit(0))
+    parts = F.transform(F.split(masked, '"', -1), lambda part, i: F.when(
+        (i % 2 == 0) & part.rlike("[0-9][eE]"), F.array_join(F.transform(tokens(part), _plain_number), "")).otherwise(part))
+    plain = F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(line.rlike(_MAYBE_EXPONENT) & ~line.rlike(r"[\x01\x02]"), plain).otherwise(line)
 
 
 def wrapped_objects(line: Column) -> Column:
-    """The line and its hash parsed as one array (null if that fails)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
+    """The line and its hash parsed as one array (null if that fails).
+
+    The parser ignores text after a complete value, so the line is parsed as
+    the first element of an array whose second is a hash of the line: other
+    text in the line would end the array early or displace the hash.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), plain_numbers(line), F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
     return F.try_variant_get(wrapped, "$", "array<variant>")
 
 
 def object_of(line: Column, values: Column) -> Column:
+    """The line's top-level object as ``map<string, variant>``, given :func:`wrapped_objects`;
+    null unless the line is exactly one JSON object with optional JSON white space around it."""
     whole = (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "bigint") == F.xxhash64(line))
     return F.when(
         line.rlike(text.STARTS_WITH_OBJECT) & line.rlike(text.ENDS_WITH_OBJECT) & whole,
@@ -88,13 +109,3 @@ def lineage_kind(obj: Column, kind: Column) -> Column:
 def lineage_metadata(value: Column, kind: Column) -> Column:
     """The lineage object as canonical JSON text, '{}' when absent or not an object."""
     return F.when(kind == "object", F.to_json(value)).otherwise(F.lit("{}"))
-
-
-def field(v: Column, name: str) -> Column:
-    """Variant value of a top-level name (exact, case-sensitive); null when absent."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
-def json_equal_text(a: Column, b: Column) -> Column:
-    """Whether two JSON texts hold equal values (null-safe)."""
-    return F.to_json(F.try_parse_json(a)).eqNullSafe(F.to_json(F.try_parse_json(b)))

@@ -92,10 +92,6 @@ def read_scalar(v: Column, kind: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no scalar JSON reader for {dtype.simpleString()}")
 
 
-JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
-SCALARS = (T.StringType, T.IntegerType, T.BooleanType, T.DateType, T.TimestampNTZType)
-
-
 def with_top_fields(df: DataFrame, payload_col: str, names: list[str], prefix: str = "_f") -> DataFrame:
     """Adds ``<prefix>_v_<name>`` (variant) and ``<prefix>_k_<name>`` (kind) for
     top-level names of a JSON text column, parsing the text once."""
@@ -108,23 +104,36 @@ def drop_top_fields(df: DataFrame, prefix: str = "_f") -> DataFrame:
     return df.drop(*[c for c in df.columns if c == f"{prefix}_v" or c.startswith(f"{prefix}_v_") or c.startswith(f"{prefix}_k_")])
 
 
+def read_list(v: Column, element: T.DataType) -> Column:
+    """A JSON array read element by element, so an unreadable element or leaf
+    is null while the others survive; null for anything but an array."""
+    def leaf(x: Column, dtype: T.DataType) -> Column:
+        as_json = F.to_json(x)
+        if isinstance(dtype, T.BooleanType):
+            return F.when(as_json == "true", F.lit(True)).when(as_json == "false", F.lit(False))
+        if isinstance(dtype, T.StringType):
+            return F.when(~as_json.rlike(r"^[{\[]"), F.try_variant_get(x, "$", "string"))
+        return read_scalar(x, kind_of(x), dtype)
+
+    def read(x: Column) -> Column:
+        if not isinstance(element, T.StructType):
+            return leaf(x, element)
+        fields = [leaf(F.try_variant_get(x, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in element.fields]
+        return F.when(F.schema_of_variant(x).startswith("OBJECT"), F.struct(*fields))
+
+    return F.transform(F.try_variant_get(v, "$", "array<variant>"), read)
+
+
 def with_typed(df: DataFrame, payload_col: str, schema: T.StructType, out: str) -> DataFrame:
-    """Adds ``out``: the payload text shaped into ``schema``.
-
-    ``from_json`` does the bulk of the work in one pass and already nulls a
-    leaf whose JSON kind does not fit (a string where a boolean or integer is
-    expected, a non-array for a list), keeping its siblings.  Top-level
-    scalars whose rules differ are re-read from the variant: integers also
-    accept whole numbers and integer strings, date-times also accept a bare
-    date, strings reject objects and arrays, dates must read yyyy-MM-dd.
-    """
-    scalars = [f for f in schema.fields if isinstance(f.dataType, SCALARS)]
-    d = with_top_fields(df, payload_col, [f.name for f in scalars], prefix="_t")
-    base = F.from_json(F.col(payload_col), schema, JSON_OPTIONS)
-    fixed = base.withField(scalars[0].name, read_scalar(F.col(f"_t_v_{scalars[0].name}"), F.col(f"_t_k_{scalars[0].name}"), scalars[0].dataType))
-    for f in scalars[1:]:
-        fixed = fixed.withField(f.name, read_scalar(F.col(f"_t_v_{f.name}"), F.col(f"_t_k_{f.name}"), f.dataType))
-    return drop_top_fields(d.withColumn(out, fixed), prefix="_t")
+    """Adds ``out``: the payload text shaped into ``schema``, each leaf read on its own."""
+    d = with_top_fields(df, payload_col, schema.fieldNames(), prefix="_t")
+    fields = []
+    for f in schema.fields:
+        v, kind = F.col(f"_t_v_{f.name}"), F.col(f"_t_k_{f.name}")
+        value = read_list(v, f.dataType.elementType) if isinstance(f.dataType, T.ArrayType) else read_scalar(v, kind, f.dataType)
+        fields.append(value.alias(f.name))
+    typed = F.when(F.col(payload_col).isNotNull(), F.struct(*fields))
+    return drop_top_fields(d.withColumn(out, typed), prefix="_t")
 
 
 def _sent(v: Column) -> Column:

@@ -68,11 +68,6 @@ def sync_projection(documents: DataFrame) -> DataFrame:
     return documents.select(*SYNC_PROFILE_FIELDS, reduced.alias("memberships"))
 
 
-def document_json(documents: DataFrame) -> F.Column:
-    """A document as JSON text with lineage embedded as objects and nulls kept."""
-    return F.to_json(document_struct(documents), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-
-
 def document_struct(documents: DataFrame) -> F.Column:
     cols = []
     for c in documents.columns:

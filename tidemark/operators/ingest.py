@@ -92,18 +92,6 @@ def load_decisions_from_stats(deliveries: DataFrame, stats: DataFrame) -> DataFr
 RAW_COLUMNS = ["ingestion_timestamp", "batch_id", "batch_offset", "payload_hash", "metadata", "payload"]
 
 
-def raw_log_from_lines(deliveries: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every raw row the load appends for these deliveries, judged together.
-
-    ``parsed`` is :func:`parse_lines` output with ``delivery_id`` and
-    ``line_no``.  Only deliveries decided 'loaded' contribute; their
-    non-blank lines become rows with ``batch_offset = line_no``, so blank
-    lines keep their numbers.
-    """
-    decisions = load_decisions(deliveries, parsed)
-    return raw_from_decisions(decisions, parsed)
-
-
 def raw_from_decisions(decisions: DataFrame, parsed: DataFrame) -> DataFrame:
     loaded = decisions.where(F.col("decision") == LOADED).select(
         "delivery_id", "entity", "batch_id", F.col("delivered_at").alias("ingestion_timestamp"))

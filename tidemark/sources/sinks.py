@@ -37,7 +37,3 @@ def sync_path(folder: str, when: str) -> str:
 
 def verification_path(folder: str, when: str) -> str:
     return f"{folder.rstrip('/')}/verification-{when}"
-
-
-def embed_lineage(col: str = "etl_metadata") -> F.Column:
-    return F.try_parse_json(F.col(col))
