@@ -86,12 +86,10 @@ def sync_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verification_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Failing documents with valid and details, also written as verification-<stamp>."""
+    """Failing documents with valid and details, also written as verification-<stamp> beside sync-<stamp>."""
     e = Export(spark, folder)
-    bad = e.verdicts.where(~F.col("valid")).select(*e.documents.columns, "valid", "details")
-    written = bad.select(D.document_struct(bad.select(*e.documents.columns)).alias("payload"), "valid", "details")
-    sinks.write_jsonl(written, sinks.verification_path(scratch_dir(spark, "export"), sinks.stamp()))
-    return bad
+    export_current_state(e, scratch_dir(spark, "export"), sinks.stamp())
+    return e.verdicts.where(~F.col("valid")).select(*e.documents.columns, "valid", "details")
 
 
 def export_current_state(e: Export, folder_out: str, when: str, verdicts: DataFrame | None = None) -> DataFrame:

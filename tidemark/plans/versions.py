@@ -17,6 +17,8 @@ from tidemark.operators import runs as R
 from tidemark.functions import patch
 from tidemark.operators.sequence import keyed_running_max, keyed_sequence
 from tidemark.plans.feed import Feed
+from tidemark.session import scratch_dir
+from tidemark.sources.store import TableStore
 from tidemark.spec import ALL_KEY_PARTS, MEMBERSHIP, OPEN_END, PROFILE, EntitySpec
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -110,10 +112,13 @@ def process_membership_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_history_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile history replayed from the whole raw log as a single run."""
+    """The profile history replayed from the whole raw log as a single run, written as a table of its own."""
     f = Feed(spark, folder)
     valid = f.raw(PROFILE.name).where(F.col("key_valid"))
-    return profile_table(H.fold(valid, PROFILE, segment_rows=f.segment_rows))
+    store = TableStore(spark, scratch_dir(spark, "rebuilt"))
+    store.create(PROFILE)
+    store.write_run(PROFILE, 1, H.fold(valid, PROFILE, segment_rows=f.segment_rows))
+    return profile_table(store.read_table(PROFILE))
 
 
 def history_as_of(spark: SparkSession, folder: str, before: str = "2025-04-15 00:00:00") -> DataFrame:

@@ -28,6 +28,7 @@ from tidemark.spec import RAW_SCHEMA, EntitySpec
 
 _UNIT = re.compile(r"^unit=(\d+)-[0-9a-f]+$")
 _RUN = re.compile(r"^run=(\d+)-[0-9a-f]+$")
+_GENERATION = re.compile(r"^gen=(\d+)(?:\.(\d+))?$")
 
 
 class FileSystem:
@@ -83,18 +84,23 @@ class TableStore:
         self.fs = FileSystem(spark)
 
     # -- naming ----------------------------------------------------------------
-    # Tables live in generations, gen=<n>; creating with ``replace`` starts a
-    # new generation and readers use the newest, so nothing is deleted.
-    def _generation(self, entity: str) -> int:
-        gens = [int(n[4:]) for n in self.fs.list_dirs(f"{self.root}/{entity}") if n.startswith("gen=")
-                and self.fs.exists(f"{self.root}/{entity}/{n}/_CREATED")]
-        return max(gens) if gens else 0
+    # Tables live in generations, gen=<n> or gen=<n>.<rewrite>; creating with
+    # ``replace`` starts a new <n>, compaction a new rewrite of the entity
+    # table over the same raw log.  Readers use the newest, so nothing is deleted.
+    def _generation(self, entity: str) -> tuple[int, int]:
+        found = [_GENERATION.match(n) for n in self.fs.list_dirs(f"{self.root}/{entity}")]
+        return max(((int(m.group(1)), int(m.group(2) or 0)) for m in found
+                    if m and self.fs.exists(f"{self.root}/{entity}/{m.group(0)}/_CREATED")), default=(0, 0))
 
     def raw_dir(self, entity: str) -> str:
-        return f"{self.root}/raw_{entity}/gen={self._generation(entity)}"
+        return f"{self.root}/raw_{entity}/gen={self._generation(entity)[0]}"
 
     def entity_dir(self, entity: str) -> str:
-        return f"{self.root}/{entity}/gen={self._generation(entity)}"
+        n, rewrite = self._generation(entity)
+        return self._entity_path(entity, n, rewrite)
+
+    def _entity_path(self, entity: str, n: int, rewrite: int) -> str:
+        return f"{self.root}/{entity}/gen={n}" + (f".{rewrite}" if rewrite else "")
 
     def _committed(self, folder: str, pattern: re.Pattern) -> list[tuple[int, str]]:
         out = []
@@ -106,13 +112,13 @@ class TableStore:
 
     # -- tables ------------------------------------------------------------------
     def exists(self, entity: str) -> bool:
-        return self._generation(entity) > 0
+        return self._generation(entity) > (0, 0)
 
     def create(self, spec: EntitySpec, *, replace: bool = False) -> bool:
         """Creates the entity's raw log and entity table, empty.  Existing
         tables are kept unless ``replace``, which starts a new, empty
         generation; the old one stays on disk, unread."""
-        gen = self._generation(spec.name)
+        gen, _ = self._generation(spec.name)
         if gen and not replace:
             return False
         nxt = gen + 1
@@ -154,8 +160,8 @@ class TableStore:
         ``rows`` carries the raw columns and ``load_us``; the unit is named
         after its latest load, which the next load must follow."""
         unit = f"{self.raw_dir(entity)}/unit={last_us:020d}-{uuid.uuid4().hex[:12]}"
-        # One file per load, so a reader taking whole files never splits a load.
-        rows = rows.select(*RAW_SCHEMA.fieldNames(), "load_us").repartition("load_us")
+        # Gathers small loads into one file each; adaptive execution splits large ones over tasks.
+        rows = rows.select(*RAW_SCHEMA.fieldNames(), "load_us").hint("rebalance", "load_us")
         rows.write.partitionBy("load_us").parquet(unit)
         return unit
 
@@ -191,3 +197,18 @@ class TableStore:
         unit = f"{self.entity_dir(spec.name)}/run={seq:010d}-{uuid.uuid4().hex[:12]}"
         rows.select(*spec.entity_schema().fieldNames()).write.partitionBy("status").parquet(unit)
         return unit
+
+    def rewrite(self, spec: EntitySpec, rows: DataFrame) -> str:
+        """Writes ``rows``, the whole entity table laid out anew, as one run unit
+        of a new generation and then switches readers to it.  Later runs
+        continue there; the states after earlier runs stay in the old one.
+        A stopped rewrite is never read; its retry takes the next generation."""
+        last = self.runs(spec.name)[-1].seq
+        n, _ = self._generation(spec.name)
+        found = [_GENERATION.match(name) for name in self.fs.list_dirs(f"{self.root}/{spec.name}")]
+        used = max(int(m.group(2) or 0) for m in found if m and int(m.group(1)) == n)
+        target = self._entity_path(spec.name, n, used + 1)
+        unit = f"{target}/run={last:010d}-{uuid.uuid4().hex[:12]}"
+        rows.select(*spec.entity_schema().fieldNames()).write.partitionBy("status").parquet(unit)
+        self.fs.touch(f"{target}/_CREATED")
+        return unit
