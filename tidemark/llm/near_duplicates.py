@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("own != other OR blocks = 1")
         .select("root", "rep", "text", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
-    links = paired.groupBy("root", "low", "high").applyInArrow(_compare, "rep long, lead long")
+    # Kept, as finding components reads the links twice.
+    links = checkpointed(paired.groupBy("root", "low", "high").applyInArrow(_compare, "rep long, lead long"))
     roots = connected_components(links)
     placed = classes.join(roots, F.col("rep") == F.col("node"), "left").select(
         *same_set, F.coalesce("root", "rep").alias("component_id"))
