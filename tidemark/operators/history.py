@@ -83,11 +83,9 @@ def place_delta(versions: DataFrame, spec: EntitySpec, changed_scope: Column | N
     scope = F.col("action") != NOOP
     if changed_scope is not None:
         scope = scope & changed_scope
-    changed = versions.where(scope).groupBy(*keys).agg(F.lit(True).alias("_changed"))
-    current = versions.where(F.col("status") == CURRENT).join(changed, keys, "left")
-    current = current.withColumn("delta", F.coalesce(F.col("_changed"), F.lit(False))).drop("_changed")
-    rest = versions.where(F.col("status") != CURRENT).withColumn("delta", F.lit(False))
-    return current.unionByName(rest)
+    changed = versions.where(scope).select(*keys).distinct().withColumn("_changed", F.lit(True))
+    delta = (F.col("status") == CURRENT) & F.col("_changed").isNotNull()
+    return versions.join(changed, keys, "left").withColumn("delta", delta).drop("_changed")
 
 
 def fold(valid: DataFrame, spec: EntitySpec, *, changed_scope: Column | None = None,

@@ -1,12 +1,12 @@
-"""Per-key ordering without sending a whole key to one task.
+"""Per-key ordering without sending a hot key to one task.
 
 Type 2 history needs, for every arrival of a key, its predecessor, its
-successor and its position among the key's arrivals.  A window partitioned
-by the key alone would put every arrival of a hot key into one task, so the
-arrivals are cut into segments of at most ``segment_rows`` rows: a segment is
-one key within one load, split further by offset.  Windows run inside
-segments, a small per-segment summary is sequenced per key, and the two are
-joined back.  Each task holds at most one segment, whatever the skew.
+successor and its position among the key's arrivals.  A window per key gives
+them in one shuffle while every key is small.  A window over a key with
+millions of arrivals would run in one task, so if any key has more than
+``segment_rows`` rows, such keys are cut into segments of consecutive rows:
+windows run inside segments, a summary with one row per segment is sequenced
+per key, and the two are joined.  Both ways give the same result.
 """
 
 from __future__ import annotations
@@ -17,6 +17,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEGMENT_ROWS = 1 << 16
+# Most time slices a key is cut into; beyond it slices grow instead of the summary.
+MAX_SLICES = 1000
+
+
+def with_segments(df: DataFrame, keys: Sequence[str], ts: str, offset: str, counts: DataFrame, largest: int,
+                  segment_rows: int) -> DataFrame:
+    """Adds ``_slice`` and ``_block``, which cut a key's rows in ``(ts, offset)`` order.
+
+    ``counts`` holds ``_rows`` per key and ``largest`` its maximum.  Quantiles
+    of a hot key's times bound its slices: odd slices hold one time that is a
+    bound, even ones the times between two bounds.  Many rows can share a
+    bound, so odd slices are cut further into blocks of offsets.
+    """
+    keys = list(keys)
+    slices = min(-(-largest // segment_rows), MAX_SLICES)
+    hot = df.join(counts.where(F.col("_rows") > segment_rows).select(*keys), keys, "left_semi")
+    bounds = hot.groupBy(*keys).agg(F.array_distinct(
+        F.percentile_approx(ts, [i / slices for i in range(1, slices + 1)], 10 * MAX_SLICES)).alias("_bounds"))
+    below = F.size(F.filter("_bounds", lambda b: b < F.col(ts)))
+    on_bound = F.array_contains("_bounds", F.col(ts))
+    return df.join(bounds, keys, "left").withColumns({
+        "_slice": F.when(F.col("_bounds").isNull(), 0).otherwise(2 * below + on_bound.cast("int")),
+        "_block": F.when(on_bound, F.floor(F.col(offset) / F.lit(segment_rows))).otherwise(F.lit(0)),
+    }).drop("_bounds")
 
 
 def keyed_sequence(
@@ -33,47 +57,55 @@ def keyed_sequence(
     """Adds ``position`` (1-based), ``key_rows``, ``prev_<c>`` for each column
     in ``prev`` and ``next_<c>`` for each column in ``nxt``.
 
-    Rows of a key are ordered by ``(ts, offset)``, which must be unique
-    within a key.  The first row's ``prev_*`` and the last row's ``next_*``
-    are null; ``position`` tells the first row apart when values are null.
-    ``order_within`` breaks ties of ``(ts, offset)``; ``prev``/``nxt`` then
-    need no tie-free order, but ``position`` still counts every row.
+    Rows of a key, none of whose parts is null, are ordered by ``(ts,
+    offset)``, which must be unique within a key unless ``order_within``
+    breaks its ties.  The first row's ``prev_*`` and the last row's
+    ``next_*`` are null; ``position`` tells the first row apart when values
+    are null.  Counts the rows per key first, in a job of its own.
     """
-    keys = list(keys)
-    seg_col = F.floor(F.col(offset) / F.lit(segment_rows)).alias("_seg")
-    part = [*keys, ts, "_seg"]
-    d = df.withColumn("_seg", seg_col)
-    w = Window.partitionBy(*part).orderBy(offset, *order_within)
-    d = d.withColumn("_rn", F.row_number().over(w))
-    for c in prev:
-        d = d.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    for c in nxt:
-        d = d.withColumn(f"_lead_{c}", F.lead(c).over(w))
+    keys, order = list(keys), [ts, offset, *order_within]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    largest = counts.agg(F.max("_rows")).first()[0] or 0
+    if largest <= segment_rows:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.select(
+            "*",
+            *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
+            *[F.lead(c).over(w).alias(f"next_{c}") for c in nxt],
+            F.row_number().over(w).cast("long").alias("position"),
+            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("key_rows"),
+        )
 
-    seg = df.withColumn("_seg", seg_col).groupBy(*part).agg(
+    part = [*keys, "_slice", "_block"]
+    d = with_segments(df, keys, ts, offset, counts, largest, segment_rows)
+    w = Window.partitionBy(*part).orderBy(*order)
+    seg = d.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.max_by(c, offset).alias(f"_last_{c}") for c in prev],
-        *[F.min_by(c, offset).alias(f"_first_{c}") for c in nxt],
+        *[F.max_by(F.struct(c), F.struct(ts, offset)).alias(f"_last_{c}") for c in prev],
+        *[F.min_by(F.struct(c), F.struct(ts, offset)).alias(f"_first_{c}") for c in nxt],
     )
-    wk = Window.partitionBy(*keys).orderBy(ts, "_seg")
+    wk = Window.partitionBy(*keys).orderBy("_slice", "_block")
     seg = seg.select(
         *part,
         "_n",
         F.coalesce(F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
         F.sum("_n").over(Window.partitionBy(*keys)).alias("key_rows"),
-        *[F.lag(f"_last_{c}").over(wk).alias(f"_sprev_{c}") for c in prev],
-        *[F.lead(f"_first_{c}").over(wk).alias(f"_snext_{c}") for c in nxt],
+        *[F.lag(f"_last_{c}").over(wk).getField(c).alias(f"_before_{c}") for c in prev],
+        *[F.lead(f"_first_{c}").over(wk).getField(c).alias(f"_after_{c}") for c in nxt],
+    )
+    d = d.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in prev],
+        *[F.lead(c).over(w).alias(f"_lead_{c}") for c in nxt],
+    )
+    return d.join(seg, part).select(
+        *df.columns,
+        *[F.when(F.col("_rn") == 1, F.col(f"_before_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in prev],
+        *[F.when(F.col("_rn") == F.col("_n"), F.col(f"_after_{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}") for c in nxt],
+        (F.col("_start") + F.col("_rn")).cast("long").alias("position"),
+        "key_rows",
     )
-    j = d.join(seg, part)
-    out = j.withColumn("position", (F.col("_start") + F.col("_rn")).cast("long"))
-    for c in prev:
-        out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_sprev_{c}")).otherwise(F.col(f"_lag_{c}")))
-    for c in nxt:
-        out = out.withColumn(f"next_{c}", F.when(F.col("_rn") == F.col("_n"), F.col(f"_snext_{c}")).otherwise(F.col(f"_lead_{c}")))
-    drop = ["_seg", "_rn", "_n", "_start"]
-    drop += [f"_lag_{c}" for c in prev] + [f"_sprev_{c}" for c in prev]
-    drop += [f"_lead_{c}" for c in nxt] + [f"_snext_{c}" for c in nxt]
-    return out.drop(*drop)
 
 
 def keyed_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *,

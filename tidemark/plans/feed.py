@@ -2,9 +2,9 @@
 
 :class:`Feed` judges every delivery of a folder at once, derives the raw log
 each load would have appended, and folds the whole log into history with the
-run schedule's delta flags, one plan per step.  Intermediate tables are
-checkpointed into the shared checkpoint folder, so later steps read them
-instead of re-parsing JSON, and a lost executor costs only its own tasks.
+run schedule's delta flags, one plan per step.  Parsed lines,
+raw logs and histories are written to the shared checkpoint folder, so later
+steps read them instead of parsing JSON again; small tables are derived anew.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history as H
 from tidemark.operators import ingest, runs
 from tidemark.operators.sequence import DEFAULT_SEGMENT_ROWS
-from tidemark.session import prepare, scratch_dir
+from tidemark.session import prepare, written
 from tidemark.sources import tables
 from tidemark.spec import ENTITIES, MEMBERSHIP, PROFILE
 
@@ -44,16 +44,8 @@ class Feed:
         self._sched: dict[str, DataFrame] = {}
 
     def _keep(self, df: DataFrame, name: str = "step") -> DataFrame:
-        """Write an intermediate table to the shared folder and read it back.
-
-        Reading Parquet back gives later steps column pruning and filter
-        pushdown, and cuts the lineage so a lost executor only re-runs its
-        own tasks."""
-        if not self.materialize:
-            return df
-        path = scratch_dir(self.spark, name)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        """An intermediate table that several later steps read, written once."""
+        return written(df, name) if self.materialize else df
 
     def keep(self, df: DataFrame, name: str = "step") -> DataFrame:
         """Materializes a derived table the same way the feed's own steps are."""
@@ -76,7 +68,7 @@ class Feed:
         """The load's decision on every delivery of one entity."""
         if entity not in self._decisions:
             stats = ingest.delivery_line_stats(self.parsed_lines(entity))
-            self._decisions[entity] = self._keep(ingest.load_decisions_from_stats(self.deliveries(entity), stats))
+            self._decisions[entity] = ingest.load_decisions_from_stats(self.deliveries(entity), stats)
         return self._decisions[entity]
 
     @cached_property
@@ -120,7 +112,7 @@ class Feed:
         """run_watermarks of one entity, plus each run's predecessor and sequence number."""
         if entity not in self._sched:
             raw = self.raw(entity)
-            self._sched[entity] = self._keep(runs.run_schedule(self.loads(raw), self.runs(entity)))
+            self._sched[entity] = runs.run_schedule(self.loads(raw), self.runs(entity))
         return self._sched[entity]
 
     # -- history ---------------------------------------------------------------

@@ -61,6 +61,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the shared root and read back.
+
+    Later steps then read only the columns and rows they need, and a lost
+    executor costs only its own tasks.  The folder is removed when the
+    application ends, as the results that read it are lazy.
+    """
+    spark, path = df.sparkSession, scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, with its lineage cut.
 
