@@ -21,6 +21,8 @@ STARTS_WITH_OBJECT = r"^[ \t\r\n]*\{"
 ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 # Hiragana U+3041..U+3096 and the prolonged sound mark U+30FC, optionally one final line feed.
 HIRAGANA_ONLY = r"^[ぁ-ゖー]+\n?\z"
+# The same with katakana U+30A1..U+30FA.
+KANA_ONLY = r"^[ぁ-ゖァ-ヺー]+\n?\z"
 # A plus sign and one to three Unicode decimal digits, optionally one final line feed.
 COUNTRY_CODE = r"^\+\p{Nd}{1,3}\n?\z"
 # A decimal integer with optional sign and optional surrounding white space.

@@ -208,6 +208,20 @@ def validate(docs: DataFrame, model: Model) -> DataFrame:
     return v.withColumn("details", details(model)).drop("violation_rows", "violations")
 
 
+def changed_verdicts(docs: DataFrame, before: Model, after: Model) -> DataFrame:
+    """Documents valid under exactly one of two contracts.
+
+    Adds ``valid_before``, ``valid_after`` and ``violations``, the rules
+    broken under the contract that rejects the document.
+    """
+    judged = docs
+    for model, name in ((before, "before"), (after, "after")):
+        judged = with_verdict(judged, model).withColumnsRenamed({"valid": f"valid_{name}", "violations": f"_broken_{name}"}).drop("violation_rows")
+    flipped = judged.where(F.col("valid_before") != F.col("valid_after"))
+    return flipped.withColumn("violations", F.when(F.col("valid_before"), F.col("_broken_after")).otherwise(F.col("_broken_before"))).drop(
+        "_broken_before", "_broken_after")
+
+
 def explode_violations(verdicts: DataFrame, keys: list[str]) -> DataFrame:
     """One row per field-rule violation: keys, rule, path, value, problem, element."""
     e = verdicts.select(*keys, F.explode("violation_rows").alias("v"))

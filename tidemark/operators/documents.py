@@ -12,7 +12,8 @@ MEMBERSHIP_FIELDS = ["source_type", "source_id", "program_id", "program_name", "
                      "created_at", "status", "etl_metadata"]
 PROFILE_FIELDS = [f.name for f in PROFILE.payload.fields]
 # The sync record keeps these profile fields and, per membership, these fields.
-SYNC_PROFILE_FIELDS = PROFILE_FIELDS[:11]
+SYNC_PROFILE_FIELDS = ["source_type", "source_id", "guest_type", "last_name", "first_name", "last_name_kana",
+                       "first_name_kana", "birthday", "emails", "phones", "addresses"]
 SYNC_MEMBERSHIP_FIELDS = ["program_id", "rank_name", "membership_id", "created_at"]
 
 

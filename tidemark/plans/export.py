@@ -8,14 +8,14 @@ and the verdicts are persisted once to feed both writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import contracts as C
 from tidemark.operators import documents as D
 from tidemark.operators.components import connected_components
 from tidemark.plans.feed import Feed
-from tidemark.presets import PROFILE_CONTRACT
+from tidemark.presets import PROFILE_CONTRACT, PROPOSED_CONTRACT
 from tidemark.session import scratch_dir
 from tidemark.sources import sinks
 from tidemark.spec import MEMBERSHIP, PROFILE
@@ -265,3 +265,43 @@ def shared_email_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return comps.join(size, "root").select(
         *[F.col(f"node.{k}").alias(k) for k in DOC_KEY],
         *[F.col(f"root.{k}").alias(f"cluster_{k}") for k in DOC_KEY], "cluster_size")
+
+
+def contract_rule_changes(spark: SparkSession, folder: str, before: C.Model = PROFILE_CONTRACT, after: C.Model = PROPOSED_CONTRACT) -> DataFrame:
+    """Current documents whose verdict flips when contract ``after`` replaces ``before``."""
+    return C.changed_verdicts(Export(spark, folder).documents, before, after).select(*DOC_KEY, "valid_before", "valid_after", "violations")
+
+
+def email_policies(customers: DataFrame) -> DataFrame:
+    """Whether each way to make addresses unique exports a customer.
+
+    ``customers`` holds the key, ``emails`` and the place of the current row
+    in the raw log.  ``in_remove_all`` drops every holder of a shared
+    address; ``in_keep_first`` and ``in_keep_last`` keep a customer who is
+    the first or last holder of each of its addresses.
+    """
+    place = F.struct("ingestion_timestamp", "batch_offset")
+    held = customers.select(*DOC_KEY, place.alias("place"), F.explode(F.array_distinct(F.transform("emails", lambda e: F.lower(e.getField("email"))))).alias("email"))
+    held = held.where(F.col("email").isNotNull())
+    holders = held.groupBy("email").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), F.max("place").alias("last"))
+    judged = held.join(holders.where(F.col("n") > 1), "email").groupBy(*DOC_KEY).agg(
+        F.bool_and(F.col("place") == F.col("first")).alias("in_keep_first"), F.bool_and(F.col("place") == F.col("last")).alias("in_keep_last"))
+    return customers.select(*DOC_KEY).join(judged, DOC_KEY, "left").select(
+        *DOC_KEY, F.col("in_keep_first").isNull().alias("in_remove_all"),
+        *[F.coalesce(c, F.lit(True)).alias(c) for c in ("in_keep_first", "in_keep_last")])
+
+
+def unique_email_export(spark: SparkSession, folder: str, policy: str = "in_keep_first") -> DataFrame:
+    """Which valid documents each policy for shared addresses exports; writes
+    the sync records of one policy, and the documents it drops for review."""
+    e = Export(spark, folder)
+    valid = e.verdicts.where("valid").select(*e.documents.columns)
+    place = e.feed.current(PROFILE.name).select(*DOC_KEY, "ingestion_timestamp", "batch_offset")
+    chosen = e.feed.keep(email_policies(valid.select(*DOC_KEY, "emails").join(place, DOC_KEY)), "email-policies")
+    out, when = scratch_dir(spark, "unique-email-export"), sinks.stamp()
+    kept = valid.join(chosen.where(policy), DOC_KEY, "left_semi")
+    dropped = valid.join(chosen.where(policy), DOC_KEY, "left_anti")
+    sinks.write_jsonl(D.sync_projection(kept), sinks.sync_path(out, when))
+    sinks.write_jsonl(dropped.select(D.document_struct(dropped).alias("payload"), F.lit("an email address is shared").alias("details")),
+                      sinks.verification_path(out, when))
+    return chosen

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from tidemark.functions import text
@@ -75,3 +77,18 @@ PROFILE_CONTRACT = Model(
         RecordRule("rule_unique_emails", _duplicate_emails, "an email address is listed twice"),
     ),
 )
+
+
+def _member_without_active_membership():
+    active = F.exists("memberships", lambda m: m.getField("status") == "active")
+    return (F.col("guest_type") == "member") & ~F.coalesce(active, F.lit(False))
+
+
+# A stricter and a looser rule under discussion: members need an active
+# membership, and phonetic names may be in katakana.
+PROPOSED_CONTRACT = Model(
+    fields=tuple(replace(f, pattern=(KANA, text.KANA_ONLY)) if f.pattern and f.pattern[0] == KANA else f for f in PROFILE_CONTRACT.fields),
+    record_rules=tuple(
+        replace(r, broken=_member_without_active_membership, message="a member needs an active membership")
+        if r.name == "rule_member_has_membership" else r for r in PROFILE_CONTRACT.record_rules),
+)
