@@ -50,3 +50,10 @@ def test_segments_stay_small(arrivals):
 def test_empty(spark):
     df = spark.createDataFrame([], "k string, t long, o long")
     assert keyed_sequence(df, ["k"], "t", "o", nxt=["t"]).columns == ["k", "t", "o", "next_t", "position", "key_rows"]
+
+
+@pytest.mark.parametrize("segment_rows", [1, 10])
+def test_replaces_earlier_results(spark, segment_rows):
+    df = spark.createDataFrame([("a", 1, 1, 9, 9, 9), ("a", 2, 1, 9, 9, 9)], "k string, t long, o long, position long, key_rows long, prev_o long")
+    out = keyed_sequence(df, ["k"], "t", "o", prev=["o"], segment_rows=segment_rows)
+    assert sorted((r["t"], r["position"], r["key_rows"], r["prev_o"]) for r in out.collect()) == [(1, 1, 2, None), (2, 2, 2, 1)]

@@ -61,9 +61,10 @@ def keyed_sequence(
     offset)``, which must be unique within a key unless ``order_within``
     breaks its ties.  The first row's ``prev_*`` and the last row's
     ``next_*`` are null; ``position`` tells the first row apart when values
-    are null.  Counts the rows per key first, in a job of its own.
+    are null.  Columns of these names are replaced.  Counts the rows per key first, in a job of its own.
     """
     keys, order = list(keys), [ts, offset, *order_within]
+    df = df.drop("position", "key_rows", *[f"prev_{c}" for c in prev], *[f"next_{c}" for c in nxt])
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     largest = counts.agg(F.max("_rows")).first()[0] or 0
     if largest <= segment_rows:
