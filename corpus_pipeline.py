@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import decontaminate, language_id, near_duplicates, packing, personal_data, vocabulary
 from tidemark.session import checkpointed, scratch_dir
 
-MIN_LANGUAGE_SCORE = 0.2
+MIN_OF_USUAL_SCORE = 0.2
 BROADCAST_IDS = 1 << 20
 
 
@@ -24,9 +24,18 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts in no language learned from the labelled ones: no letters, or hardly a familiar n-gram."""
-    judged = language_id.with_language(docs, language_id.train(docs))
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    """Drop texts in no language learned from the labelled ones: no letters, or hardly a familiar n-gram.
+
+    How many n-grams are familiar depends on the language and on the size of
+    the corpus, so a text is held against what is usual for its language.
+    Without labelled texts, all texts with letters stay.
+    """
+    learned = language_id.train(docs.where(F.col("lang") != language_id.UNKNOWN))
+    if not learned.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    usual = F.create_map(*[F.lit(x) for k, u in zip(learned.languages, learned.usual, strict=True) for x in (k, float(u))])
+    judged = language_id.with_language(docs, learned)
+    known = F.col("score") > MIN_OF_USUAL_SCORE * F.element_at(usual, F.col("lang_pred"))
     return judged.where(known).select(docs.columns)
 
 

@@ -78,11 +78,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """One row of language bits per slot; ``chance[i]`` is how often language ``i`` matches by accident."""
+    """One row of language bits per slot; ``chance[i]`` is how often language ``i`` matches by accident.
+
+    ``usual[i]`` is the score to expect of another text in language ``i``:
+    the share of its n-grams that are known and were seen more than once.
+    """
 
     languages: list[str]
     bits: np.ndarray
     chance: np.ndarray
+    usual: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The text's language and the share of its n-grams found there; ``und`` without letters."""
@@ -128,15 +133,19 @@ def train(labelled: DataFrame) -> LanguageFilter:
     languages = sorted(totals)
     if not languages:
         counts.unpersist()
-        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0))
+        return LanguageFilter([], np.zeros((1, 1), np.uint8), np.zeros(0), np.zeros(0))
     total = F.element_at(F.create_map(*[F.lit(x) for k in languages for x in (k, float(totals[k]))]), F.col("lang"))
     index = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)]), F.col("lang"))
-    shares = counts.select("gram", F.struct((F.col("n") / total).alias("share"), index.alias("language")).alias("of"))
+    shares = counts.select("gram", F.struct(
+        (F.col("n") / total).alias("share"), index.alias("language"), (F.col("n") > 1).alias("again")).alias("of"))
     shares = shares.where(F.col("of.share") >= MIN_SHARE).groupBy("gram").agg(F.collect_list("of").alias("of"))
     common = shares.withColumn("of", F.filter("of", lambda x: x.share >= MIN_OF_LARGEST * F.array_max("of").share))
-    common = common.select("gram", F.explode("of.language").alias("language")).persist()
+    common = common.select("gram", F.explode("of").alias("of")).select("gram", "of.*").persist()
     size = min(MAX_SLOTS, 1 << max(10, int(common.count() * 2 * PROBES).bit_length()))
-    set_bits = common.mapInArrow(_set_bits(size), "slot long, language int").groupBy("slot").agg(
+    usual = np.zeros(len(languages))
+    for r in common.where("again").groupBy("language").agg(F.sum("share").alias("share")).collect():
+        usual[r.language] = r.share
+    set_bits = common.select("gram", "language").mapInArrow(_set_bits(size), "slot long, language int").groupBy("slot").agg(
         F.collect_set("language").alias("languages"))
     bits = np.zeros((size, (len(languages) + 7) // 8), np.uint8)
     found = set_bits.select("slot", F.explode("languages").alias("language")).toArrow()
@@ -145,7 +154,7 @@ def train(labelled: DataFrame) -> LanguageFilter:
     common.unpersist()
     counts.unpersist()
     filled = np.bincount(language, minlength=len(languages)) / size
-    return LanguageFilter(languages, bits, filled**PROBES)
+    return LanguageFilter(languages, bits, filled**PROBES, usual)
 
 
 def with_language(docs: DataFrame, learned: LanguageFilter, text: str = "text") -> DataFrame:
