@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.sequence import keyed_sequence, with_segments
+from tidemark.plans.events import events_feed
 
 SEGMENT_ROWS = 50
 
@@ -57,3 +58,20 @@ def test_replaces_earlier_results(spark, segment_rows):
     df = spark.createDataFrame([("a", 1, 1, 9, 9, 9), ("a", 2, 1, 9, 9, 9)], "k string, t long, o long, position long, key_rows long, prev_o long")
     out = keyed_sequence(df, ["k"], "t", "o", prev=["o"], segment_rows=segment_rows)
     assert sorted((r["t"], r["position"], r["key_rows"], r["prev_o"]) for r in out.collect()) == [(1, 1, 2, None), (2, 2, 2, 1)]
+
+
+@pytest.mark.parametrize("segment_rows", [2, 100])
+def test_null_times_and_offsets_come_first(spark, segment_rows):
+    places = [(None, 4), (1, None), (1, -3), (1, 0), (1, 5), (1, 9), (2, None), (2, 1)]
+    df = spark.createDataFrame([("a", t, o) for t, o in places], "k string, t long, o long")
+    out = keyed_sequence(df, ["k"], "t", "o", prev=["o"], nxt=["t"], segment_rows=segment_rows)
+    got = sorted((r["position"], r["t"], r["o"], r["prev_o"], r["next_t"], r["key_rows"]) for r in out.collect())
+    before, after = [None, *[o for _, o in places]], [*[t for t, _ in places[1:]], None]
+    assert got == [(i + 1, t, o, before[i], after[i], len(places)) for i, (t, o) in enumerate(places)]
+
+
+def test_busy_day_keeps_events_without_an_id(spark):
+    events = spark.range((1 << 16) + 10).selectExpr(
+        "if(id < 3, null, id) event_id", "id % 7 user_id", "'view' event_type", "timestamp_ntz'2024-01-01 10:00:00' ts")
+    feed = events_feed(events)
+    assert feed.count() == feed.select("batch_offset").distinct().count() == (1 << 16) + 10

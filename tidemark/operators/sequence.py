@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 DEFAULT_SEGMENT_ROWS = 1 << 16
 # Most time slices a key is cut into; beyond it slices grow instead of the summary.
 MAX_SLICES = 1000
+# The block of null offsets, before all others.
+NULL_BLOCK = -(1 << 63)
 
 
 def with_segments(df: DataFrame, keys: Sequence[str], ts: str, offset: str, counts: DataFrame, largest: int,
@@ -28,7 +30,8 @@ def with_segments(df: DataFrame, keys: Sequence[str], ts: str, offset: str, coun
     ``counts`` holds ``_rows`` per key and ``largest`` its maximum.  Quantiles
     of a hot key's times bound its slices: odd slices hold one time that is a
     bound, even ones the times between two bounds.  Many rows can share a
-    bound, so odd slices are cut further into blocks of offsets.
+    bound, so odd slices are cut further into blocks of offsets.  Null times
+    and null offsets come first, as in a window.
     """
     keys = list(keys)
     slices = min(-(-largest // segment_rows), MAX_SLICES)
@@ -36,10 +39,11 @@ def with_segments(df: DataFrame, keys: Sequence[str], ts: str, offset: str, coun
     bounds = hot.groupBy(*keys).agg(F.array_distinct(
         F.percentile_approx(ts, [i / slices for i in range(1, slices + 1)], 10 * MAX_SLICES)).alias("_bounds"))
     below = F.size(F.filter("_bounds", lambda b: b < F.col(ts)))
-    on_bound = F.array_contains("_bounds", F.col(ts))
+    on_bound = F.coalesce(F.array_contains("_bounds", F.col(ts)), F.lit(False))
+    block = F.coalesce(F.floor(F.col(offset) / F.lit(segment_rows)), F.lit(NULL_BLOCK))
     return df.join(bounds, keys, "left").withColumns({
         "_slice": F.when(F.col("_bounds").isNull(), 0).otherwise(2 * below + on_bound.cast("int")),
-        "_block": F.when(on_bound, F.floor(F.col(offset) / F.lit(segment_rows))).otherwise(F.lit(0)),
+        "_block": F.when(on_bound, block).otherwise(F.lit(0)),
     }).drop("_bounds")
 
 
