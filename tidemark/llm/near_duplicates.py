@@ -5,8 +5,9 @@ bits of each of 32 min-hashes, in eight chunks of four.  Two signatures that
 differ in at most 15 places agree, by pigeonhole, in three of four places of
 some chunk, so enumerating the one allowed error of each chunk (four keys)
 finds every such pair: a multi-index Hamming join.  Documents that share a
-key are linked to one of them, never to each other; what hangs together
-forms a family, and full sets are compared inside families only.
+key are linked to one of them, never to each other, however far they are from
+it: two close ones can both be far from the third.  What hangs together forms
+a family, and full sets are compared inside families only.
 
 Skew: equal sets are one class from the start.  A large family is compared
 in blocks of bounded size, each pair of blocks being a group of its own, and
@@ -31,14 +32,11 @@ SIMILARITY_PERCENT = 75
 CHUNKS = 8
 PLACES = 4
 PLACE_BITS = 15
-MAX_DIFFERENCES = 19
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 1 << 20
 BROADCAST_ROWS = 1 << 20
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, CHUNKS * PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOW = sum(((1 << (PLACE_BITS - 1)) - 1) << (PLACE_BITS * i) for i in range(PLACES))
-_TOP = sum(1 << (PLACE_BITS * i + PLACE_BITS - 1) for i in range(PLACES))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -67,15 +65,6 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _differences(a: str, b: str) -> Column:
-    """In how many places two packed signatures differ."""
-    total = F.lit(0)
-    for c in range(CHUNKS):
-        x = F.col(a)[c].bitwiseXOR(F.col(b)[c])
-        total = total + F.bit_count((x.bitwiseAND(F.lit(_LOW)) + F.lit(_LOW)).bitwiseOR(x).bitwiseAND(F.lit(_TOP)))
-    return total
-
-
 def _keys(signature: str) -> Column:
     """One key for each chunk and each place of it that may differ."""
     place = (1 << PLACE_BITS) - 1
@@ -91,13 +80,7 @@ def _families(classes: DataFrame) -> DataFrame:
     order = F.struct(F.xxhash64("rep", "key").alias("order"), F.col("rep").alias("lead"))
     leads = keyed.groupBy("key").agg(F.min(order).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = keyed.join(leads.select("key", "m.lead"), "key").where("rep != lead").select("rep", "lead").distinct()
-    sig = classes.select("rep", "signature")
-    close = (
-        pairs.join(sig, "rep")
-        .join(sig.select(F.col("rep").alias("lead"), F.col("signature").alias("other")), "lead")
-        .where(_differences("signature", "other") <= MAX_DIFFERENCES)
-    )
-    return connected_components(close.select("rep", "lead"))
+    return connected_components(pairs)
 
 
 def linked_forest(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.ndarray:
