@@ -1,24 +1,27 @@
 """Declarative data contracts evaluated as Spark columns.
 
 A :class:`Model` lists :class:`Field` rules; a field may hold a nested model
-(an object), a list of values or models, or a JSON text object such as the
-lineage.  :func:`violations` compiles a model into one column holding every
-broken field rule of a row as ``array<struct<rule, path, value, problem,
-element>>``: ``path`` names the place (``phones[1].country_code``),
-``element`` the list element or lineage object that directly holds it.
-Record rules are plain boolean columns judged after the field rules.
-Nothing leaves the JVM and a bad row never fails the job.
+(an object), a list of any fields, or a JSON text object such as the lineage,
+to any depth.  A contract judges typed columns (:func:`violations`) or JSON as
+it was sent (:func:`json_violations`), where every value must also have its
+type.  Both give one column holding every broken field rule of a row as
+``array<struct<rule, path, value, problem, element>>``: ``path`` names the
+place (``phones[1].country_code``), ``element`` the list element or lineage
+object that directly holds it.  Record rules are plain boolean columns judged
+after the field rules.  Nothing leaves the JVM and a bad row never fails the
+job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions import text
+from tidemark.functions import text, typing
 
 REQUIRED = "rule_required_typed"
 NON_BLANK = "rule_non_blank"
@@ -33,14 +36,21 @@ UNIQUE = "rule_unique_emails"
 FIELD_RULES = (REQUIRED, NON_BLANK, ENUM, KANA, COUNTRY, EMAIL)
 
 
+KINDS = ("value", "model", "list", "json_object")
+JSON_TYPES = ("string", "boolean", "integer", "number", "date", "timestamp", "datetime")
+
+
 @dataclass(frozen=True)
 class Field:
     """One field of a model.
 
     ``kind``: 'value' (typed scalar), 'model' (nested struct), 'list' (array
     of ``element``), 'json_object' (an object stored as JSON text, checked
-    against ``model``).  ``json_type`` applies to fields read from JSON text:
-    'string' or 'datetime'.
+    against ``model``).  ``json_type``, one of ``JSON_TYPES``, is the type a
+    value must have where it is read from JSON: 'integer', 'date' and
+    'timestamp' hold for all that typing can read, 'datetime' for a date or a
+    time with optional fraction and zone.  A rule that can't apply to the kind
+    of field raises ``ValueError``.
     """
 
     name: str
@@ -54,6 +64,18 @@ class Field:
     element: "Field | None" = None
     json_type: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"{self.name}: unknown kind {self.kind!r}; known: {KINDS}")
+        if self.json_type not in (None, *JSON_TYPES):
+            raise ValueError(f"{self.name}: unknown JSON type {self.json_type!r}; known: {JSON_TYPES}")
+        if (self.model is None) == (self.kind in ("model", "json_object")):
+            raise ValueError(f"{self.name}: a {self.kind} field {'needs a' if self.model is None else 'has no'} model")
+        if self.element is not None and self.kind != "list":
+            raise ValueError(f"{self.name}: a {self.kind} field has no elements")
+        if self.kind != "value" and (self.non_blank or self.allowed or self.pattern or self.email or self.json_type):
+            raise ValueError(f"{self.name}: text rules and JSON types need a value, not a {self.kind}")
+
 
 @dataclass(frozen=True)
 class RecordRule:
@@ -80,89 +102,157 @@ def _one(cond: Column, v: Column) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.array(v)).otherwise(F.array().cast(VIOLATION_DDL))
 
 
-def _join(prefix: Column | None, name: str) -> Column:
-    return F.lit(name) if prefix is None else F.concat(prefix, F.lit("." + name))
+def _join(prefix: Column, name: str) -> Column:
+    return F.concat(prefix, F.lit("." + name))
+
+
+class _Typed:
+    """How to look into typed columns."""
+
+    @staticmethod
+    def opened(value: Column, checks: Callable[[Column], Column]) -> Column:
+        return checks(value)
+
+    @staticmethod
+    def missing(x: Column) -> Column:
+        return x.isNull()
+
+    @staticmethod
+    def mistyped(f: Field, x: Column) -> Column | None:
+        return None
+
+    @staticmethod
+    def text(x: Column) -> Column:
+        return x.cast("string")
+
+    @staticmethod
+    def member(x: Column, name: str) -> Column:
+        return x.getField(name)
+
+    @staticmethod
+    def elements(x: Column) -> Column:
+        return x
+
+
+class _Json:
+    """How to look into variants: each is opened once, as its value and its JSON kind."""
+
+    _READ = {"integer": typing.read_int, "date": typing.read_date, "timestamp": typing.read_datetime}
+
+    @staticmethod
+    def opened(value: Column, checks: Callable[[Column], Column]) -> Column:
+        return F.flatten(F.transform(F.array(value), lambda v: F.flatten(F.transform(
+            F.array(F.struct(v.alias("value"), typing.kind_of(v).alias("kind"))), checks))))
+
+    @staticmethod
+    def missing(x: Column) -> Column:
+        return x["kind"].isNull() | (x["kind"] == "null")
 
+    @classmethod
+    def mistyped(cls, f: Field, x: Column) -> Column | None:
+        if f.kind != "value":
+            return x["kind"] != ("array" if f.kind == "list" else "object")
+        if f.json_type is None:
+            return None
+        if f.json_type in cls._READ:
+            return cls._READ[f.json_type](x["value"], x["kind"]).isNull()
+        if f.json_type == "datetime":
+            sent = F.try_variant_get(x["value"], "$", "string")
+            real = sent.rlike(text.LINEAGE_DATETIME) & F.try_to_date(F.substring(sent, 1, 10), "yyyy-MM-dd").isNotNull()
+            return (x["kind"] != "string") | ~F.coalesce(real, F.lit(False))
+        return x["kind"] != f.json_type
 
-def _value_checks(f: Field, value: Column, path: Column, element: Column) -> list[Column]:
+    @staticmethod
+    def text(x: Column) -> Column:
+        return F.when(x["kind"] == "string", F.try_variant_get(x["value"], "$", "string")).otherwise(F.to_json(x["value"]))
+
+    @staticmethod
+    def member(x: Column, name: str) -> Column:
+        return F.try_variant_get(x["value"], f"$['{name}']", "variant")
+
+    @staticmethod
+    def elements(x: Column) -> Column:
+        return F.try_variant_get(x["value"], "$", "array<variant>")
+
+
+def _checks(f: Field, value: Column, path: Column, element: Column, within: type[_Typed] | type[_Json]) -> Column:
+    """Every broken rule of a field and of all that it holds."""
+    none = F.array().cast(VIOLATION_DDL)
+
+    def judged(x: Column) -> Column:
+        missing, mistyped = within.missing(x), within.mistyped(f, x)
+        sound = ~missing if mistyped is None else ~missing & ~mistyped
+        out = []
+        if f.required:
+            out.append(_one(missing, _v(REQUIRED, path, F.lit(None), "missing", element)))
+        if mistyped is not None:
+            out.append(_one(~missing & mistyped, _v(REQUIRED, path, F.to_json(x["value"]), "type", element)))
+        if f.kind == "value":
+            out.extend(_one(sound & broken, _v(rule, path, within.text(x), "value", element)) for rule, broken in _text_rules(f, within.text(x)))
+        elif f.kind == "list":
+            place = lambda i: F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
+            member = replace(f.element or Field(f.name), required=True)
+            inner = F.transform(within.elements(x), lambda e, i: _checks(member, e, place(i), place(i), within))
+            out.append(F.when(sound, F.flatten(inner)).otherwise(none))
+        elif f.kind == "json_object" and within is _Typed:
+            held = replace(f, kind="model", required=True)
+            out.append(F.when(sound, _checks(held, F.try_parse_json(x), path, path, _Json)).otherwise(none))
+        else:
+            inner = [_checks(g, within.member(x, g.name), _join(path, g.name), path, within) for g in f.model.fields]
+            out.append(F.when(sound, F.concat(*inner)).otherwise(none) if inner else none)
+        return F.concat(*out) if out else none
+
+    return within.opened(value, judged)
+
+
+def _text_rules(f: Field, value: Column) -> list[tuple[str, Column]]:
+    """The name of each text rule of a field, and whether a value breaks it."""
     out = []
-    if f.required:
-        out.append(_one(value.isNull(), _v(REQUIRED, path, F.lit(None), "missing", element)))
     if f.non_blank:
-        out.append(_one(value.isNotNull() & ~text.not_blank(value), _v(NON_BLANK, path, value, "value", element)))
+        out.append((NON_BLANK, ~text.not_blank(value)))
     if f.allowed:
-        out.append(_one(value.isNotNull() & ~value.isin(*f.allowed), _v(ENUM, path, value, "value", element)))
+        out.append((ENUM, ~value.isin(*f.allowed)))
     if f.pattern:
-        rule, regex = f.pattern
-        out.append(_one(value.isNotNull() & ~value.rlike(regex), _v(rule, path, value, "value", element)))
+        out.append((f.pattern[0], ~value.rlike(f.pattern[1])))
     if f.email:
-        out.append(_one(value.isNotNull() & ~F.coalesce(text.is_valid_email(value), F.lit(False)), _v(EMAIL, path, value, "value", element)))
+        out.append((EMAIL, ~F.coalesce(text.is_valid_email(value), F.lit(False))))
     return out
 
 
-def _json_field_checks(f: Field, obj: Column, path: Column, element: Column) -> list[Column]:
-    """Checks of one name inside an object parsed from JSON text."""
-    x = F.try_variant_get(obj, f"$.{f.name}", "variant")
-    s = F.schema_of_variant(x)
-    missing = x.isNull() | (s == "VOID")
-    out = []
-    if f.required:
-        out.append(_one(missing, _v(REQUIRED, path, F.lit(None), "missing", element)))
-    if f.json_type == "string":
-        out.append(_one(~missing & (s != "STRING"), _v(REQUIRED, path, F.to_json(x), "type", element)))
-    elif f.json_type == "datetime":
-        sv = F.try_variant_get(x, "$", "string")
-        ok = (s == "STRING") & sv.rlike(text.LINEAGE_DATETIME) & F.try_to_date(F.substring(sv, 1, 10), "yyyy-MM-dd").isNotNull()
-        out.append(_one(~missing & ~ok, _v(REQUIRED, path, F.to_json(x), "type", element)))
-    return out
+def violations(model: Model) -> Column:
+    """Every broken field rule of a row of typed columns, as one array column."""
+    return F.concat(*[_checks(f, F.col(f.name), F.lit(f.name), F.lit(None), _Typed) for f in model.fields])
 
 
-def _model_checks(m: Model, get: Callable[[str], Column], prefix: Column | None, element: Column) -> list[Column]:
-    out: list[Column] = []
-    for f in m.fields:
-        value = get(f.name)
-        path = _join(prefix, f.name)
-        out.extend(_field_checks(f, value, path, element))
-    return out
+def json_violations(model: Model, record: Column, **given: Column) -> Column:
+    """Every broken field rule of a variant, judged as it was sent.
 
+    ``given`` holds variants for fields that are kept outside ``record``.
+    """
+    sent = lambda f: given.get(f.name, F.try_variant_get(record, f"$['{f.name}']", "variant"))
+    return F.concat(*[_checks(f, sent(f), F.lit(f.name), F.lit(None), _Json) for f in model.fields])
 
-def _field_checks(f: Field, value: Column, path: Column, element: Column) -> list[Column]:
-    if f.kind == "value":
-        return _value_checks(f, value, path, element)
-    if f.kind == "json_object":
-        obj = F.try_parse_json(value)
-        out = [_one(value.isNull(), _v(REQUIRED, path, F.lit(None), "missing", element))] if f.required else []
-        inner = [c for g in f.model.fields for c in _json_field_checks(g, obj, F.concat(path, F.lit("." + g.name)), path)]
-        out.append(F.when(value.isNotNull(), F.flatten(F.array(*inner))).otherwise(F.array().cast(VIOLATION_DDL)))
-        return out
-    if f.kind == "model":
-        inner = _model_checks(f.model, lambda n: value.getField(n), path, element)
-        return [F.when(value.isNotNull(), F.flatten(F.array(*inner))).otherwise(F.array().cast(VIOLATION_DDL))] + (
-            [_one(value.isNull(), _v(REQUIRED, path, F.lit(None), "missing", element))] if f.required else [])
-    if f.kind == "list":
-        el = f.element
-
-        def per_element(x: Column, i: Column) -> Column:
-            epath = F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
-            checks = [_one(x.isNull(), _v(REQUIRED, epath, F.lit(None), "missing", epath))]
-            if el is not None and el.kind == "model":
-                inner = _model_checks(el.model, lambda n: x.getField(n), epath, epath)
-                checks.append(F.when(x.isNotNull(), F.flatten(F.array(*inner))).otherwise(F.array().cast(VIOLATION_DDL)))
-            elif el is not None:
-                checks.extend(_value_checks(el, x, epath, epath))
-            return F.flatten(F.array(*checks))
-
-        out = [F.coalesce(F.flatten(F.transform(value, per_element)), F.array().cast(VIOLATION_DDL))]
-        if f.required:
-            out.append(_one(value.isNull(), _v(REQUIRED, path, F.lit(None), "missing", F.lit(None))))
-        return out
-    raise ValueError(f"unknown field kind {f.kind!r}")
 
+_JSON_TYPE_OF = {T.StringType: "string", T.BooleanType: "boolean", T.IntegerType: "integer", T.DoubleType: "number",
+                 T.DateType: "date", T.TimestampNTZType: "timestamp"}
 
-def violations(model: Model) -> Column:
-    """Every broken field rule of a row, as one array column."""
-    checks = _model_checks(model, lambda n: F.col(n), None, F.lit(None))
-    return F.flatten(F.array(*checks))
+
+def as_sent(model: Model, schema: T.StructType) -> Model:
+    """``model`` for JSON that is typed into ``schema`` later: its fields in ``schema`` must have their types.
+
+    Fields that only ``schema`` has become optional ones.
+    """
+    def typed(name: str, kind: T.DataType, f: Field | None) -> Field:
+        required = f is not None and f.required
+        if isinstance(kind, T.StructType):
+            return Field(name, "model", required, model=as_sent(f.model if f else Model(()), kind))
+        if isinstance(kind, T.ArrayType):
+            return Field(name, "list", required, element=typed(name, kind.elementType, f.element if f else None))
+        return replace(f or Field(name), json_type=_JSON_TYPE_OF[type(kind)])
+
+    of = {f.name: f.dataType for f in schema.fields}
+    fields = [typed(f.name, of.pop(f.name), f) if f.name in of else f for f in model.fields]
+    return Model((*fields, *[typed(name, kind, None) for name, kind in of.items()]), model.record_rules)
 
 
 def with_verdict(docs: DataFrame, model: Model) -> DataFrame:

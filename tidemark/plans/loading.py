@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import text, typing
 from tidemark.functions.keys import bad_parts, key_text
-from tidemark.operators import ingest
+from tidemark.operators import contracts, ingest
 from tidemark.operators.sequence import keyed_sequence
 from tidemark.plans.feed import Feed
+from tidemark.presets import SENT_CONTRACTS
 from tidemark.session import scratch_dir
 from tidemark.sources import files, tables
 from tidemark.spec import ALL_KEY_PARTS, ENTITIES, MEMBERSHIP, PROFILE
@@ -266,3 +267,22 @@ def uncastable_values(spark: SparkSession, folder: str) -> DataFrame:
     values = hits.select("entity", "path", "value").distinct().groupBy("entity", "path").agg(
         F.count(F.lit(1)).alias("distinct_values"))
     return rows.join(values, ["entity", "path"])
+
+
+def judged_as_sent(raw: DataFrame, contract: contracts.Model) -> DataFrame:
+    """Adds ``faults``, the places of a raw row's payload and lineage that break a field rule or have another type, and ``valid``."""
+    parsed = raw.withColumns({"_payload": F.parse_json("payload"), "_lineage": F.parse_json("metadata")})
+    broken = contracts.json_violations(contract, F.col("_payload"), etl_metadata=F.col("_lineage"))
+    faults = F.array_sort(F.array_distinct(F.transform(broken, lambda v: v.getField("path"))))
+    return parsed.withColumn("faults", faults).withColumn("valid", F.size("faults") == 0).drop("_payload", "_lineage")
+
+
+def raw_record_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loaded record judged as its sender wrote it, before typing turns unreadable values into nulls.
+
+    Tells senders which fields of which batch are at fault.  Reads lines once
+    and needs no keys, types or history.
+    """
+    f = Feed(spark, folder)
+    raw = [judged_as_sent(ingest.raw_from_decisions(f.decisions_of(name), f.parsed_lines(name)), contract) for name, contract in SENT_CONTRACTS.items()]
+    return raw[0].unionByName(raw[1]).select("entity", "batch_id", "batch_offset", "valid", "faults")

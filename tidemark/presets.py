@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from tidemark.functions import text
-from tidemark.operators.contracts import COUNTRY, KANA, Field, Model, RecordRule
+from tidemark.operators.contracts import COUNTRY, KANA, Field, Model, RecordRule, as_sent
+from tidemark.spec import MEMBERSHIP, PROFILE
 
 # Allowed values, exact and case-sensitive.
 GUEST_TYPES = ("member", "non_member")
@@ -92,3 +93,12 @@ PROPOSED_CONTRACT = Model(
         replace(r, broken=_member_without_active_membership, message="a member needs an active membership")
         if r.name == "rule_member_has_membership" else r for r in PROFILE_CONTRACT.record_rules),
 )
+
+# Records as senders write them: the same field rules, and every value has its type.
+# Addresses may carry a number of their own, which typing drops.
+_NUMBERED_ADDRESS = Field("address", kind="model", model=Model((*ADDRESS_MODEL.fields, Field("id", json_type="integer"))))
+SENT_CONTRACTS = {
+    PROFILE.name: as_sent(Model(tuple(
+        replace(f, element=_NUMBERED_ADDRESS) if f.name == "addresses" else f for f in PROFILE_CONTRACT.fields if f.name != "memberships")), PROFILE.payload),
+    MEMBERSHIP.name: as_sent(MEMBERSHIP_MODEL, MEMBERSHIP.payload),
+}
