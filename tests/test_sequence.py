@@ -38,14 +38,25 @@ def test_neighbours_and_positions(arrivals, segment_rows):
     assert got == want
 
 
-def test_segments_stay_small(arrivals):
-    rows, df = arrivals
-    counts = df.groupBy("k").agg(F.count(F.lit(1)).alias("_rows"))
-    largest = counts.agg(F.max("_rows")).first()[0]
-    sizes = with_segments(df, ["k"], "t", "o", counts, largest, SEGMENT_ROWS).groupBy("k", "_slice", "_block").count().collect()
-    assert max(r["count"] for r in sizes) <= 2 * SEGMENT_ROWS
-    # The summary that is sequenced per key is far smaller than the key.
-    assert sum(r["k"] == "spread" for r in sizes) <= 6 * largest // SEGMENT_ROWS
+def test_segments_stay_small(spark):
+    """Offsets of any size, mostly in one load, as hashes would be."""
+    rng = random.Random(2)
+    rows = [("hot", rng.choice([1, 1, 1, 2]), rng.randrange(-(1 << 63), 1 << 63)) for _ in range(20_000)] + [("warm", 1, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, t long, o long")
+    sizes = with_segments(df, ["k"], ["t", "o"], -(-len(rows) // 500)).groupBy("k", "_segment").count().collect()
+    assert max(r["count"] for r in sizes) <= 2 * 500
+    assert len(sizes) <= len(rows) / 500 + 2
+
+
+@pytest.mark.parametrize("segment_rows", [3, 100])
+def test_order_within_breaks_ties_everywhere(spark, segment_rows):
+    rows = [("a", 1, None if i == 0 else i) for i in range(20)]
+    df = spark.createDataFrame(rows, "k string, t long, v int").repartition(4)
+    out = keyed_sequence(df.withColumn("o", F.lit(5)), ["k"], "t", "o", prev=["v"], nxt=["v"], order_within=[F.col("v").desc_nulls_first()],
+                         segment_rows=segment_rows)
+    order = [None, *range(19, 0, -1)]
+    got = [(r["v"], r["prev_v"], r["next_v"], r["key_rows"]) for r in sorted(out.collect(), key=lambda r: r["position"])]
+    assert got == [(v, p, n, 20) for v, p, n in zip(order, [None, *order], [*order[1:], None])]
 
 
 def test_empty(spark):

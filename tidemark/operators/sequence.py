@@ -3,48 +3,73 @@
 Type 2 history needs, for every arrival of a key, its predecessor, its
 successor and its position among the key's arrivals.  A window per key gives
 them in one shuffle while every key is small.  A window over a key with
-millions of arrivals would run in one task, so if any key has more than
-``segment_rows`` rows, such keys are cut into segments of consecutive rows:
-windows run inside segments, a summary with one row per segment is sequenced
-per key, and the two are joined.  Both ways give the same result.
+millions of arrivals would run in one task, so keys with more than
+``segment_rows`` rows are ordered by range instead: Spark deals their rows to
+partitions by sampled bounds of the whole order, so a partition is a segment of
+consecutive rows, however the values are spread.  Windows run inside segments,
+and a summary with one row per segment carries counts and end rows on to the
+next ones.  Both ways give the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import written
+
 DEFAULT_SEGMENT_ROWS = 1 << 16
-# Most time slices a key is cut into; beyond it slices grow instead of the summary.
-MAX_SLICES = 1000
-# The block of null offsets, before all others.
-NULL_BLOCK = -(1 << 63)
 
 
-def with_segments(df: DataFrame, keys: Sequence[str], ts: str, offset: str, counts: DataFrame, largest: int,
-                  segment_rows: int) -> DataFrame:
-    """Adds ``_slice`` and ``_block``, which cut a key's rows in ``(ts, offset)`` order.
+def _by_key(df: DataFrame, keys: list[str], order: list, prev: Sequence[str], nxt: Sequence[str]) -> DataFrame:
+    """:func:`keyed_sequence` with one window per key."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.select(
+        "*",
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in nxt],
+        F.row_number().over(w).cast("long").alias("position"),
+        F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("key_rows"),
+    )
+
+
+def with_segments(df: DataFrame, keys: list[str], order: list, count: int) -> DataFrame:
+    """``df`` dealt to about ``count`` ranges of its order by key, with the range of each row as ``_segment``.
 
-    ``counts`` holds ``_rows`` per key and ``largest`` its maximum.  Quantiles
-    of a hot key's times bound its slices: odd slices hold one time that is a
-    bound, even ones the times between two bounds.  Many rows can share a
-    bound, so odd slices are cut further into blocks of offsets.  Null times
-    and null offsets come first, as in a window.
+    Written, as the bounds are sampled and must not be drawn again.
     """
-    keys = list(keys)
-    slices = min(-(-largest // segment_rows), MAX_SLICES)
-    hot = df.join(counts.where(F.col("_rows") > segment_rows).select(*keys), keys, "left_semi")
-    bounds = hot.groupBy(*keys).agg(F.array_distinct(
-        F.percentile_approx(ts, [i / slices for i in range(1, slices + 1)], 10 * MAX_SLICES)).alias("_bounds"))
-    below = F.size(F.filter("_bounds", lambda b: b < F.col(ts)))
-    on_bound = F.coalesce(F.array_contains("_bounds", F.col(ts)), F.lit(False))
-    block = F.coalesce(F.floor(F.col(offset) / F.lit(segment_rows)), F.lit(NULL_BLOCK))
-    return df.join(bounds, keys, "left").withColumns({
-        "_slice": F.when(F.col("_bounds").isNull(), 0).otherwise(2 * below + on_bound.cast("int")),
-        "_block": F.when(on_bound, block).otherwise(F.lit(0)),
-    }).drop("_bounds")
+    ranged = df.repartitionByRange(count, *keys, *order)
+    return written(ranged.withColumn("_segment", F.spark_partition_id()), "segments")
+
+
+def _by_segment(df: DataFrame, keys: list[str], order: list, prev: Sequence[str], nxt: Sequence[str], count: int) -> DataFrame:
+    """:func:`keyed_sequence` with one window per segment of a key."""
+    part = [*keys, "_segment"]
+    inner = _by_key(with_segments(df, keys, order, count), part, order, prev, nxt)
+    at = lambda place, c: F.any_value(F.when(F.col("position") == place, F.struct(c)), True)
+    ends = inner.where((F.col("position") == 1) | (F.col("position") == F.col("key_rows"))).groupBy(*part).agg(
+        F.max("key_rows").alias("_rows"),
+        *[at(F.col("key_rows"), c).alias(f"_last_{c}") for c in prev],
+        *[at(F.lit(1), c).alias(f"_first_{c}") for c in nxt],
+    )
+    along = Window.partitionBy(*keys).orderBy("_segment")
+    ends = ends.select(
+        *part,
+        F.coalesce(F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("_all"),
+        *[F.lag(f"_last_{c}").over(along).getField(c).alias(f"_before_{c}") for c in prev],
+        *[F.lead(f"_first_{c}").over(along).getField(c).alias(f"_after_{c}") for c in nxt],
+    )
+    here = lambda place, edge, c: F.when(F.col("position") == place, F.col(edge)).otherwise(F.col(c)).alias(c)
+    return inner.join(ends, part).select(
+        *df.columns,
+        *[here(F.lit(1), f"_before_{c}", f"prev_{c}") for c in prev],
+        *[here(F.col("key_rows"), f"_after_{c}", f"next_{c}") for c in nxt],
+        (F.col("_start") + F.col("position")).alias("position"),
+        F.col("_all").alias("key_rows"),
+    )
 
 
 def keyed_sequence(
@@ -55,62 +80,27 @@ def keyed_sequence(
     *,
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
-    order_within: Sequence = (),
+    order_within: Sequence[Column | str] = (),
     segment_rows: int = DEFAULT_SEGMENT_ROWS,
 ) -> DataFrame:
     """Adds ``position`` (1-based), ``key_rows``, ``prev_<c>`` for each column
     in ``prev`` and ``next_<c>`` for each column in ``nxt``.
 
     Rows of a key, none of whose parts is null, are ordered by ``(ts,
-    offset)``, which must be unique within a key unless ``order_within``
-    breaks its ties.  The first row's ``prev_*`` and the last row's
-    ``next_*`` are null; ``position`` tells the first row apart when values
-    are null.  Columns of these names are replaced.  Counts the rows per key first, in a job of its own.
+    offset)``, nulls first, which must be unique within a key unless
+    ``order_within`` breaks its ties.  The first row's ``prev_*`` and the last
+    row's ``next_*`` are null; ``position`` tells the first row apart when
+    values are null.  Columns of these names are replaced.  Counts the rows
+    per key first, in a job of its own.
     """
     keys, order = list(keys), [ts, offset, *order_within]
     df = df.drop("position", "key_rows", *[f"prev_{c}" for c in prev], *[f"next_{c}" for c in nxt])
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    largest = counts.agg(F.max("_rows")).first()[0] or 0
-    if largest <= segment_rows:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.select(
-            "*",
-            *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
-            *[F.lead(c).over(w).alias(f"next_{c}") for c in nxt],
-            F.row_number().over(w).cast("long").alias("position"),
-            F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("key_rows"),
-        )
-
-    part = [*keys, "_slice", "_block"]
-    d = with_segments(df, keys, ts, offset, counts, largest, segment_rows)
-    w = Window.partitionBy(*part).orderBy(*order)
-    seg = d.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.max_by(F.struct(c), F.struct(ts, offset)).alias(f"_last_{c}") for c in prev],
-        *[F.min_by(F.struct(c), F.struct(ts, offset)).alias(f"_first_{c}") for c in nxt],
-    )
-    wk = Window.partitionBy(*keys).orderBy("_slice", "_block")
-    seg = seg.select(
-        *part,
-        "_n",
-        F.coalesce(F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_n").over(Window.partitionBy(*keys)).alias("key_rows"),
-        *[F.lag(f"_last_{c}").over(wk).getField(c).alias(f"_before_{c}") for c in prev],
-        *[F.lead(f"_first_{c}").over(wk).getField(c).alias(f"_after_{c}") for c in nxt],
-    )
-    d = d.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in prev],
-        *[F.lead(c).over(w).alias(f"_lead_{c}") for c in nxt],
-    )
-    return d.join(seg, part).select(
-        *df.columns,
-        *[F.when(F.col("_rn") == 1, F.col(f"_before_{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}") for c in prev],
-        *[F.when(F.col("_rn") == F.col("_n"), F.col(f"_after_{c}")).otherwise(F.col(f"_lead_{c}")).alias(f"next_{c}") for c in nxt],
-        (F.col("_start") + F.col("_rn")).cast("long").alias("position"),
-        "key_rows",
-    )
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > segment_rows)
+    rows = hot.agg(F.sum("_rows")).first()[0]
+    if not rows:
+        return _by_key(df, keys, order, prev, nxt)
+    large = _by_segment(df.join(hot.select(*keys), keys, "left_semi"), keys, order, prev, nxt, -(-rows // segment_rows))
+    return large.unionByName(_by_key(df.join(hot.select(*keys), keys, "left_anti"), keys, order, prev, nxt))
 
 
 def keyed_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *,
