@@ -2,7 +2,7 @@
 
 Layout under a root folder, one writer per entity::
 
-    raw_<entity>/unit=<load_us>-<id>/load_us=<us>/part-*.parquet   one unit per load (or backfill)
+    raw_<entity>/unit=<load_us>-<id>/load_us=<us>/batch_id=<id>/part-*.parquet   one unit per load (or backfill)
     <entity>/run=<seq>-<id>/status=CURRENT/part-*.parquet          every current row after the run
     <entity>/run=<seq>-<id>/status=HISTORICAL/part-*.parquet       rows the run closed or added closed
 
@@ -23,9 +23,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.spec import RAW_SCHEMA, EntitySpec
 
+_STORED_RAW = T.StructType([*RAW_SCHEMA.fields, T.StructField("load_us", T.LongType())])
 _UNIT = re.compile(r"^unit=(\d+)-[0-9a-f]+$")
 _RUN = re.compile(r"^run=(\d+)-[0-9a-f]+$")
 _GENERATION = re.compile(r"^gen=(\d+)(?:\.(\d+))?$")
@@ -82,6 +84,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        self._finished: set[str] = set()  # markers seen before; they stay
+        self._raw: dict[str, tuple[list[str], DataFrame]] = {}
 
     # -- naming ----------------------------------------------------------------
     # Tables live in generations, gen=<n> or gen=<n>.<rewrite>; creating with
@@ -105,9 +109,10 @@ class TableStore:
     def _committed(self, folder: str, pattern: re.Pattern) -> list[tuple[int, str]]:
         out = []
         for name in self.fs.list_dirs(folder):
-            m = pattern.match(name)
-            if m and self.fs.exists(f"{folder}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), f"{folder}/{name}"))
+            m, unit = pattern.match(name), f"{folder}/{name}"
+            if m and (unit in self._finished or self.fs.exists(f"{unit}/_SUCCESS")):
+                self._finished.add(unit)
+                out.append((int(m.group(1)), unit))
         return sorted(out)
 
     # -- tables ------------------------------------------------------------------
@@ -142,9 +147,11 @@ class TableStore:
         """Committed raw rows, optionally only loads with after_us < load_us < before_us."""
         units = [p for us, p in self.raw_units(entity)]
         if not units:
-            return self.spark.createDataFrame([], RAW_SCHEMA).withColumn("load_us", F.lit(None).cast("long"))
-        df = self.spark.read.option("basePath", self.raw_dir(entity)).parquet(*units)
-        df = df.withColumn("load_us", F.col("load_us").cast("long"))
+            return self.spark.createDataFrame([], _STORED_RAW)
+        known, df = self._raw.get(entity, (None, None))
+        if known != units:  # units never change, so their files are listed once
+            df = self.spark.read.schema(_STORED_RAW).option("basePath", self.raw_dir(entity)).parquet(*units)
+            self._raw[entity] = units, df
         if after_us is not None:
             df = df.where(F.col("load_us") > F.lit(after_us))
         if before_us is not None:
@@ -152,7 +159,7 @@ class TableStore:
         return df.select(*RAW_SCHEMA.fieldNames(), "load_us")
 
     def has_batch(self, entity: str, batch_id: str) -> bool:
-        """Whether the raw log already holds rows of ``batch_id``."""
+        """Whether the raw log already holds rows of ``batch_id``; opens no file of another batch."""
         return not self.read_raw(entity).where(F.col("batch_id") == F.lit(batch_id)).select("batch_id").limit(1).isEmpty()
 
     def append_raw(self, entity: str, rows: DataFrame, last_us: int) -> str:
@@ -162,7 +169,7 @@ class TableStore:
         unit = f"{self.raw_dir(entity)}/unit={last_us:020d}-{uuid.uuid4().hex[:12]}"
         # Gathers small loads into one file each; adaptive execution splits large ones over tasks.
         rows = rows.select(*RAW_SCHEMA.fieldNames(), "load_us").hint("rebalance", "load_us")
-        rows.write.partitionBy("load_us").parquet(unit)
+        rows.write.partitionBy("load_us", "batch_id").parquet(unit)
         return unit
 
     # -- entity table ------------------------------------------------------------
@@ -173,7 +180,7 @@ class TableStore:
         parts = [p for p in parts if self.fs.exists(p)]
         if not parts:
             return self.spark.createDataFrame([], spec.entity_schema())
-        df = self.spark.read.option("basePath", self.entity_dir(entity)).parquet(*parts)
+        df = self.spark.read.schema(spec.entity_schema()).option("basePath", self.entity_dir(entity)).parquet(*parts)
         return df.select(*spec.entity_schema().fieldNames())
 
     def read_unit(self, spec: EntitySpec, unit: str) -> DataFrame:
