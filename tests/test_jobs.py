@@ -1,13 +1,15 @@
 """Loads, runs, compaction and the streaming fold over a small store of made-up customers."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import jobs
+from tidemark.plans import engine, jobs
+from tidemark.plans.feed import Feed
 from tidemark.sources.store import TableStore
-from tidemark.spec import PROFILE
+from tidemark.spec import MEMBERSHIP, PROFILE
 from tidemark.streaming import jobs as streams
 
 MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -70,3 +72,19 @@ def test_stream_ignores_stopped_loads(spark, store, tmp_path):
     target = TableStore(spark, str(tmp_path / "folded"))
     streams.fold_raw(spark, store, PROFILE, target, str(tmp_path / "checkpoint"), files_per_batch=10).awaitTermination()
     assert state(target) == {("1", 1): ("INSERT", "HISTORICAL", False, 2), ("1", 2): ("UPDATE", "CURRENT", True, None)}
+
+
+def test_audit_of_every_run_equals_the_bulk_fold(spark, sf0001):
+    feed, want = Feed(spark, sf0001), {}
+    for spec in (PROFILE, MEMBERSHIP):
+        raw = Counter(r.run_id for r in feed.raw(spec.name).select("run_id").collect())
+        versions = feed.history(spec.name).select("run_id", "action", *spec.key_names).collect()
+        current, delta = 0, 0
+        for run in feed.schedule(spec.name).orderBy("started_at").collect():
+            own = [v for v in versions if v.run_id == run.run_id]
+            by_action = Counter(v.action for v in own)
+            current += by_action["INSERT"]
+            if run.new_raw:
+                delta = len({v[2:] for v in own if v.action != "NOOP"})
+            want[run.run_id] = (spec.name, raw[run.run_id], len(own), by_action["INSERT"], by_action["UPDATE"], by_action["NOOP"], current, delta)
+    assert {r[0]: tuple(r[1:]) for r in engine.per_run_change_summary(spark, sf0001).collect()} == want

@@ -8,7 +8,7 @@ are one projection or one aggregate over it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.keys import key_text
@@ -101,13 +101,13 @@ def version_sequence(spark: SparkSession, folder: str) -> DataFrame:
         F.col("next_ingestion_timestamp").alias("next_arrival"))
 
 
-def process_profile_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile entity table after every scheduled run, payload fields beside the keys."""
+def bulk_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile entity table after every scheduled run, folded in one plan; payload fields beside the keys."""
     return profile_table(Feed(spark, folder).history(PROFILE.name))
 
 
-def process_membership_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The membership entity table after every scheduled run."""
+def bulk_membership_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The membership entity table after every scheduled run, folded in one plan."""
     return membership_table(Feed(spark, folder).history(MEMBERSHIP.name))
 
 
@@ -306,28 +306,6 @@ def approx_versions_per_key_quantiles(spark: SparkSession, folder: str) -> DataF
     return _both(Feed(spark, folder), build)
 
 
-def per_run_change_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per scheduled run: what it read, the versions it added by action, and the state left behind."""
-    f = Feed(spark, folder)
-    out = []
-    for spec in (PROFILE, MEMBERSHIP):
-        sched = f.schedule(spec.name)
-        raw_n = f.raw(spec.name).groupBy("run_id").agg(F.count(F.lit(1)).alias("new_raw_rows"))
-        h = f.history(spec.name)
-        n = lambda a: F.sum(F.when(F.col("action") == a, 1).otherwise(0)).cast("long")
-        per = h.groupBy("run_id").agg(F.count(F.lit(1)).alias("versions"), n(H.INSERT).alias("inserts"),
-                                      n(H.UPDATE).alias("updates"), n(H.NOOP).alias("noops"))
-        changed = h.where(F.col("action") != H.NOOP).groupBy("run_id").agg(F.count_distinct(*spec.key_names).alias("changed_keys"))
-        s = sched.join(raw_n, "run_id", "left").join(per, "run_id", "left").join(changed, "run_id", "left").fillna(
-            0, ["new_raw_rows", "versions", "inserts", "updates", "noops", "changed_keys"])
-        upto = Window.partitionBy("entity").orderBy("started_at").rowsBetween(Window.unboundedPreceding, 0)
-        last_eff = F.last(F.when(F.col("new_raw"), F.col("changed_keys")), ignorenulls=True).over(upto)
-        out.append(s.select("run_id", "entity", F.col("new_raw_rows").cast("long"), F.col("versions").cast("long"), "inserts", "updates", "noops",
-                            F.sum("inserts").over(upto).cast("long").alias("current_rows"),
-                            F.coalesce(last_eff, F.lit(0)).cast("long").alias("delta_rows")))
-    return out[0].unionByName(out[1])
-
-
 def customer_change_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's profile and membership versions together in time order."""
     f = Feed(spark, folder)
