@@ -4,14 +4,19 @@ A document's set is its distinct five-word shingles.  Its signature keeps 15
 bits of each of 32 min-hashes, in eight chunks of four.  Two signatures that
 differ in at most 15 places agree, by pigeonhole, in three of four places of
 some chunk, so enumerating the one allowed error of each chunk (four keys)
-finds every such pair: a multi-index Hamming join.  Documents that share a
-key are linked to one of them, never to each other, however far they are from
-it: two close ones can both be far from the third.  What hangs together forms
-a family, and full sets are compared inside families only.
-
-Skew: equal sets are one class from the start.  A large family is compared
-in blocks of bounded size, each pair of blocks being a group of its own, and
-a block pair returns a spanning forest of its links, not the pairs.
+finds every such pair: a multi-index Hamming join.
+
+Texts with a common template share keys though they are far from similar.  So
+documents that share a key are first compared by a longer sketch: the least
+shingle hash of each of 128 ranges, one byte each.  Only those at least 55 %
+similar by it, over five standard errors below the limit, are tied.  What hangs
+together by such ties forms a family, and full sets are compared inside
+families only.
+
+Skew: equal sets are one class from the start.  Documents of a common key and
+of a large family are compared in blocks of bounded size, each pair of blocks
+being a group of its own, and a block pair returns a spanning forest of its
+links, not the pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ SIMILARITY_PERCENT = 75
 CHUNKS = 8
 PLACES = 4
 PLACE_BITS = 15
+SKETCH_BITS = 7
+SKETCH_PERCENT = 55
+KEY_DOCS = 1 << 10
+TASK_ROWS = 1 << 14
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 1 << 20
 BROADCAST_ROWS = 1 << 20
@@ -48,6 +57,15 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (places << np.arange(0, PLACES * PLACE_BITS, PLACE_BITS, dtype=np.uint64)).sum(1).astype(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """A byte of the least hash in each of ``1 << SKETCH_BITS`` equal ranges, 0 for an empty range; hashes are sorted."""
+    shift = np.uint64(64 - SKETCH_BITS)
+    first = np.searchsorted(shingles, np.arange(1 << SKETCH_BITS, dtype=np.uint64) << shift)
+    least = np.append(shingles, np.uint64(0))[first]
+    there = (first < len(shingles)) & (least >> shift == np.arange(1 << SKETCH_BITS, dtype=np.uint64))
+    return np.where(there, 1 + mix(least) % np.uint64(255), 0).astype(np.uint8).tobytes()
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rule = byte_rule(lower=True)
     for batch in batches:
@@ -60,8 +78,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([int(mix(s).sum().astype(np.int64)) if len(s) else None for s in sets], pa.int64()),
                     pa.array([int(mix(~s).sum().astype(np.int64)) if len(s) else None for s in sets], pa.int64()),
                     pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "signature"],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "sketch"],
             )
 
 
@@ -74,13 +93,59 @@ def _keys(signature: str) -> Column:
         for c in range(CHUNKS) for p in range(PLACES)])
 
 
+def roots(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first one that it hangs together with."""
+    n = len(linked)
+    np.fill_diagonal(linked, True)
+    root = np.arange(n)
+    while True:
+        new = np.where(linked, root[None, :], n).min(1)
+        new = np.minimum(new, new[new])
+        if (new == root).all():
+            return root
+        root = new
+
+
+def close_sketches(sketches: np.ndarray) -> np.ndarray:
+    """Which pairs of sketches agree in enough of the ranges that are not empty in both."""
+    n, size = sketches.shape
+    filled = (sketches > 0).astype(np.float32)
+    either = size - (1 - filled) @ (1 - filled).T
+    words = np.ascontiguousarray(sketches).view(np.uint64)
+    low, same = np.uint64(0x7F7F7F7F7F7F7F7F), np.zeros((n, n), np.uint16)
+    for word in words.T:
+        differ = word[:, None] ^ word[None, :]
+        same += np.bitwise_count(~(((differ & low) + low) | differ | low))  # one bit for each equal byte
+    return 100 * (same - (size - either)) >= SKETCH_PERCENT * either
+
+
+def _tie(table: pa.Table) -> pa.Table:
+    """For each group of a task, its documents with the first one that they are tied to."""
+    table = table.sort_by([(c, "ascending") for c in ("key", "low", "high", "rep")])
+    ids, sketches = table["rep"].to_numpy(), np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+    group = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
+    cuts = [0, *(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1), len(ids)]
+    lead = np.concatenate([ids[a:b][roots(close_sketches(sketches[a:b]))] for a, b in zip(cuts, cuts[1:])])
+    tied = lead != ids
+    return pa.table({"rep": ids[tied], "lead": lead[tied]})
+
+
+def _block_pairs(rows: DataFrame, blocks: str) -> DataFrame:
+    """Rows dealt to ``blocks`` blocks by ``rep`` and sent to every pair of blocks (``low``, ``high``) that theirs is in."""
+    own = F.pmod(F.xxhash64("rep"), F.col(blocks))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    dealt = rows.select("*", own.alias("own"), other.alias("other")).where(f"own != other OR {blocks} = 1")
+    return dealt.select("*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).drop("own", "other", blocks)
+
+
 def _families(classes: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every class with a candidate partner."""
     keyed = classes.select("rep", F.explode(_keys("signature")).alias("key"))
-    order = F.struct(F.xxhash64("rep", "key").alias("order"), F.col("rep").alias("lead"))
-    leads = keyed.groupBy("key").agg(F.min(order).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keyed.join(leads.select("key", "m.lead"), "key").where("rep != lead").select("rep", "lead").distinct()
-    return connected_components(pairs)
+    shared = keyed.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / KEY_DOCS).alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = checkpointed(_block_pairs(keyed.join(shared.drop("n"), "key"), "blocks"))
+    tasks = F.lit(max(1, -(-met.count() // TASK_ROWS))).cast("long")
+    grouped = met.join(classes.select("rep", "sketch"), "rep").groupBy(F.pmod(F.xxhash64("key", "low", "high"), tasks).alias("task"))
+    return connected_components(grouped.applyInArrow(_tie, "rep long, lead long").distinct())
 
 
 def linked_forest(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.ndarray:
@@ -102,15 +167,7 @@ def linked_forest(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) ->
         has[owner[a:b], which[a:b] - low] = 1
         common += has @ has.T
     either = size[:, None] + size[None, :] - common
-    linked = 100 * common >= percent * either
-    np.fill_diagonal(linked, True)
-    root = np.arange(n)
-    while True:
-        new = np.where(linked, root[None, :], n).min(1)
-        new = np.minimum(new, new[new])
-        if (new == root).all():
-            return root
-        root = new
+    return roots(100 * common >= percent * either)
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -135,10 +192,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = checkpointed(texts.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"))
+        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>, sketch binary"))
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = marked.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set).agg(
-        F.min("doc_id").alias("rep"), F.any_value("signature").alias("signature"))
+        F.min("doc_id").alias("rep"), F.any_value("signature").alias("signature"), F.any_value("sketch").alias("sketch"))
     classes = checkpointed(classes)
     families = checkpointed(_families(classes))
 
@@ -149,14 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
     sizes = heavy.select("root", F.ceil(F.greatest(
         F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    paired = (
-        members.join(F.broadcast(sizes) if few else sizes, "root")
-        .select("root", "rep", "text", "blocks", block.alias("own"), other.alias("other"))
-        .where("own != other OR blocks = 1")
-        .select("root", "rep", "text", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    )
+    paired = _block_pairs(members.join(F.broadcast(sizes) if few else sizes, "root").select("root", "rep", "text", "blocks"), "blocks")
     # Kept, as finding components reads the links twice.
     links = checkpointed(paired.groupBy("root", "low", "high").applyInArrow(_compare, "rep long, lead long"))
     roots = connected_components(links)
