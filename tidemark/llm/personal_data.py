@@ -6,17 +6,20 @@ each match's place, in code points.
 
 The patterns find what their plain forms find, leftmost first and without
 overlap, but start only where a run of characters starts and never give a run
-back, so a long run costs one pass and no recursion.
+back, so a long run costs one pass and no recursion.  Long lists of matches are
+worked through in blocks, as a list that grows by one is copied each time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTEXT_CHARS = 40
+BLOCK = 512
 MIN_SCORE = 0.5
 _SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
@@ -91,22 +94,44 @@ def _matches(text: Column, kind: Kind) -> Column:
     return F.when(text.contains(kind.hint), found) if kind.hint else found
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, start: Callable[[Column], Column], add: Callable[[Column, Column], Column], out: str) -> Column:
+    """What a fold over ``items`` has collected in the list ``out`` of its state.
+
+    The fold starts anew for each block, from the state that ``start`` makes of
+    all items before it.
+    """
+    def block(k: Column) -> Column:
+        return F.aggregate(F.slice(items, k * BLOCK + 1, F.lit(BLOCK)), start(F.slice(items, F.lit(1), k * BLOCK)), add, lambda s: s[out])
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")), block))
+
+
 def _spans(text: Column, found: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind among its matches ``found``, in order."""
-    pieces = F.transform(F.split(text, kind.pattern, -1), F.char_length)
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("all"))
+    last = lambda x: F.right(x, F.lit(CONTEXT_CHARS))
+    length = lambda x: F.char_length(x["gap"]) + F.char_length(x["found"])
+
+    def start(before: Column) -> Column:
+        # No match is empty, so these are enough for the letters before a match.
+        latest = F.slice(before, F.greatest(F.size(before) - CONTEXT_CHARS + 1, F.lit(1)), F.lit(CONTEXT_CHARS))
+        tail = F.array_join(F.transform(latest, lambda x: F.concat(x["gap"], x["found"])), "")
+        return F.struct(F.aggregate(before, F.lit(0), lambda a, x: a + length(x)).alias("end"), last(tail).alias("tail"),
+                        F.array().cast("array<struct<start:int,end:int,found:string,near:string>>").alias("all"))
 
     def add(state: Column, x: Column) -> Column:
-        at = state["end"] + x["gap"]
-        end = at + F.char_length(x["found"])
-        return F.struct(end.alias("end"), F.array_append(
-            state["all"], F.struct(at.alias("start"), end.alias("end"), x["found"].alias("found"))).alias("all"))
-
-    steps = F.slice(F.zip_with(pieces, found, lambda p, m: F.struct(p.alias("gap"), m.alias("found"))), 1, F.size(found))
-    placed = F.filter(F.aggregate(steps, start, add, lambda s: s["all"]), lambda x: _confirmed(kind, x["found"]))
-    near = lambda x: F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT_CHARS)))
-    score = lambda x: F.lit(kind.score) + F.when(near(x).rlike(rf"(?i)\b(?:{kind.context})"), 0.4).otherwise(0.0)
-    scored = F.transform(placed, lambda x: F.struct(
+        end, near = state["end"] + length(x), last(F.concat(state["tail"], x["gap"]))
+        span = F.struct((end - F.char_length(x["found"])).alias("start"), end.alias("end"), x["found"].alias("found"), near.alias("near"))
+        return F.struct(end.alias("end"), last(F.concat(near, x["found"])).alias("tail"), F.array_append(state["all"], span).alias("all"))
+
+    steps = F.zip_with(F.split(text, kind.pattern, -1), found, lambda p, m: F.struct(p.alias("gap"), m.alias("found")))
+    placed = _with(F.slice(steps, F.lit(1), F.size(found)), lambda items: _running(items, start, add, "all"))
+    score = lambda x: F.lit(kind.score) + F.when(x["near"].rlike(rf"(?i)\b(?:{kind.context})"), 0.4).otherwise(0.0)
+    scored = F.transform(F.filter(placed, lambda x: _confirmed(kind, x["found"])), lambda x: F.struct(
         F.lit(kind.name).alias("kind"), x["start"].alias("start"), x["end"].alias("end"), F.least(score(x), F.lit(1.0)).alias("score")))
     return F.when(F.size(found) > 0, F.filter(scored, lambda x: x["score"] >= MIN_SCORE))
 
@@ -116,6 +141,8 @@ def with_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, .
 
     Positions count code points from 0, the end exclusive.  Spans of one kind
     never overlap; spans of different kinds may.  A null or empty text has none.
+    Rows are judged one by one, so repeated ones give equal spans and an empty
+    table gives an empty result.
     """
     given = F.coalesce(F.col(text).cast("string"), F.lit(""))
     found = docs.withColumns({f"_{out}_{k.name}": _matches(given, k) for k in kinds})
@@ -126,18 +153,27 @@ def with_personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, .
 
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; overlapping spans by the first one's."""
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    cut = lambda a, b: F.substring(text, a + 1, b - a)
+    def replaced(pieces: Column, ordered: Column) -> Column:
+        def cut(a: Column, b: Column) -> Column:
+            first = F.floor(a / BLOCK).cast("int")
+            return F.substring(F.array_join(F.slice(pieces, first + 1, F.floor(b / BLOCK).cast("int") - first + 1), ""), a - first * BLOCK + 1, b - a)
 
-    def add(state: Column, x: Column) -> Column:
-        inside = x["start"] < state["end"]
-        mark = F.array(cut(state["end"], x["start"]), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))
-        return F.struct(F.greatest(state["end"], x["end"]).alias("end"), F.when(
-            inside, state["parts"]).otherwise(F.concat(state["parts"], mark)).alias("parts"))
+        def start(before: Column) -> Column:
+            end = F.aggregate(before, F.lit(0), lambda a, x: F.greatest(a, x["end"]))
+            return F.struct(end.alias("end"), F.array().cast("array<string>").alias("parts"))
+
+        def add(state: Column, x: Column) -> Column:
+            mark = F.concat(cut(state["end"], x["start"]), F.lit("["), F.upper(x["kind"]), F.lit("]"))
+            return F.struct(F.greatest(state["end"], x["end"]).alias("end"), F.when(
+                x["start"] < state["end"], state["parts"]).otherwise(F.array_append(state["parts"], mark)).alias("parts"))
+
+        end = F.aggregate(ordered, F.lit(0), lambda a, x: F.greatest(a, x["end"]))
+        return F.concat(F.array_join(_running(ordered, start, add, "parts"), ""), cut(end, F.char_length(text)))
 
+    # Pieces of one length, as finding a place in a long text means reading up to it.
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}"), F.lit(0))
     ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-    whole = lambda s: F.concat(F.array_join(s["parts"], ""), cut(s["end"], F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, add, whole)).otherwise(text)
+    return F.when(F.size(spans) > 0, _with(pieces, lambda p: _with(ordered, lambda o: replaced(p, o)))).otherwise(text)
 
 
 def _number(spans: Column, kind: Kind) -> Column:
