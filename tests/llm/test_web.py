@@ -33,6 +33,22 @@ def test_url_rules_and_trees(spark):
     assert got[6][:3] == got[7][:3] == got[8][:3] == ("", "", None)
     assert {r[3] for r in got} == {"allow", "block"}
     assert url_filter.judged(pages.limit(0)).count() == 0
+    clashing = ["suffix", "suffix_urls", "suffix_blocked", "label", "features", "probability", "given", "verdict"]
+    more = url_filter.judged(pages.selectExpr("*", *[f"'x' AS {c}" for c in clashing]))
+    assert more.columns == ["rule_id", "url", *clashing, "host", "path", "rule"]
+    assert {tuple(r)[-2:] for r in more.select("rule_id", "rule", "verdict").collect()} == {tuple(r)[-2:] for r in url_filter.judged(pages).collect()}
+    assert more.where("suffix_urls = 'x'").count() == len(urls)
+
+
+def test_trees_agree_with_rules_on_urls_held_out(spark, monkeypatch):
+    """Made-up URLs whose verdict shows in their suffix, and in their length where suffixes are taken together."""
+    rng = random.Random(6)
+    urls = [f"https://h{rng.randrange(99)}.{kind}/{'x' * (rng.randrange(9) + 20 * (kind == 'net'))}" for kind in ("com", "net") for _ in range(200)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    rules = (url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "net", "/"))
+    assert url_filter.agreement(pages, rules)[0] > 0.95
+    monkeypatch.setattr(url_filter, "SUFFIXES", 1)
+    assert url_filter.agreement(pages, rules)[0] > 0.95
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
