@@ -145,7 +145,7 @@ def _families(classes: DataFrame) -> DataFrame:
     met = checkpointed(_block_pairs(keyed.join(shared.drop("n"), "key"), "blocks"))
     tasks = F.lit(max(1, -(-met.count() // TASK_ROWS))).cast("long")
     grouped = met.join(classes.select("rep", "sketch"), "rep").groupBy(F.pmod(F.xxhash64("key", "low", "high"), tasks).alias("task"))
-    return connected_components(grouped.applyInArrow(_tie, "rep long, lead long").distinct())
+    return connected_components(checkpointed(grouped.applyInArrow(_tie, "rep long, lead long").distinct()))
 
 
 def linked_forest(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.ndarray:
