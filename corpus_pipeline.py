@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; all but
 the last return the columns of ``documents``.  ``run`` writes every stage's
-result to the shared folder and reads it back for the next one.
+result to the shared folder and reads it back for the next one.  Only the last
+result stays there when the application ends.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, language_id, near_duplicates, packing, personal_data, vocabulary
-from tidemark.session import checkpointed, scratch_dir
+from tidemark.session import checkpointed, scratch_dir, written
 
 MIN_OF_USUAL_SCORE = 0.2
 BROADCAST_IDS = 1 << 20
@@ -74,8 +75,9 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` table in ``folder``."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        path = scratch_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    *earlier, (name, last) = STAGES
+    for purpose, stage in earlier:
+        docs = written(stage(spark, docs, folder), purpose.replace(" ", "-"))
+    path = scratch_dir(spark, name.replace(" ", "-"))
+    last(spark, docs, folder).write.parquet(path)
+    return spark.read.parquet(path)
