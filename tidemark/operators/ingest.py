@@ -92,12 +92,27 @@ def load_decisions_from_stats(deliveries: DataFrame, stats: DataFrame) -> DataFr
 RAW_COLUMNS = ["ingestion_timestamp", "batch_id", "batch_offset", "payload_hash", "metadata", "payload"]
 
 
-def raw_from_decisions(decisions: DataFrame, parsed: DataFrame) -> DataFrame:
-    loaded = decisions.where(F.col("decision") == LOADED).select(
-        "delivery_id", "entity", "batch_id", F.col("delivered_at").alias("ingestion_timestamp"))
+def raw_of(loads: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Raw rows of the object lines of ``loads``: delivery_id, entity, batch_id and ingestion_timestamp."""
     recs = parsed.where(F.col("kind") == "object").select(
         "delivery_id", F.col("line_no").alias("batch_offset"), "payload", "payload_hash", "metadata", "lineage_kind")
-    return recs.join(loaded, "delivery_id").select("entity", "delivery_id", *RAW_COLUMNS, "lineage_kind")
+    return recs.join(loads, "delivery_id").select("entity", "delivery_id", *RAW_COLUMNS, "lineage_kind")
+
+
+def raw_from_decisions(decisions: DataFrame, parsed: DataFrame) -> DataFrame:
+    return raw_of(decisions.where(F.col("decision") == LOADED).select(
+        "delivery_id", "entity", "batch_id", F.col("delivered_at").alias("ingestion_timestamp")), parsed)
+
+
+def corrected_loads(decisions: DataFrame) -> DataFrame:
+    """One load per batch with the content of its latest delivery at the time of its first one.
+
+    Deliveries with a malformed line or without any record neither load nor
+    correct a batch.
+    """
+    whole = decisions.where((F.col("malformed") == 0) & (F.col("nonblank") > 0))
+    return whole.groupBy("entity", "batch_id").agg(
+        F.max_by("delivery_id", "delivered_at").alias("delivery_id"), F.min("delivered_at").alias("ingestion_timestamp"))
 
 
 def load_us(ts: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import key_text
 from tidemark.operators import history as H
+from tidemark.operators import ingest
 from tidemark.operators import runs as R
 from tidemark.functions import patch
 from tidemark.operators.sequence import keyed_running_max, keyed_sequence
@@ -111,16 +112,35 @@ def bulk_membership_history(spark: SparkSession, folder: str) -> DataFrame:
     return membership_table(Feed(spark, folder).history(MEMBERSHIP.name))
 
 
-def rebuild_history_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile history replayed from the whole raw log as a single run, written as a table of its own."""
-    f = Feed(spark, folder)
-    valid = f.raw(PROFILE.name).where(F.col("key_valid"))
-    store = TableStore(spark, scratch_dir(spark, "rebuilt"))
+def _rebuilt(f: Feed, valid: DataFrame) -> DataFrame:
+    """The profile history of raw rows folded as a single run, written as a table of its own."""
+    store = TableStore(f.spark, scratch_dir(f.spark, "rebuilt"))
     store.create(PROFILE)
     store.write_run(PROFILE, 1, H.fold(valid, PROFILE, segment_rows=f.segment_rows))
     return profile_table(store.read_table(PROFILE))
 
 
+def rebuild_history_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile history replayed from the whole raw log as a single run, written as a table of its own."""
+    f = Feed(spark, folder)
+    return _rebuilt(f, f.raw(PROFILE.name).where(F.col("key_valid")))
+
+
+def corrected_history_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile history as if every batch had come in its last, corrected form.
+
+    The load skips a batch it already holds, so corrections sent under the same
+    id never reach the history.  Here they replace the batch's content and
+    keep its place in load order, so later batches still win.  The raw log
+    stays as it is.
+    """
+    f = Feed(spark, folder)
+    loads = f.keep(ingest.corrected_loads(f.decisions_of(PROFILE.name)), "corrected-loads")
+    raw = ingest.raw_of(loads, f.parsed_lines(PROFILE.name))
+    history = _rebuilt(f, H.with_typed(H.with_keys(raw, PROFILE).where("key_valid"), PROFILE))
+    return history.join(loads.select("batch_id", "delivery_id"), "batch_id").select("delivery_id", *history.columns)
+
+
 def history_as_of(spark: SparkSession, folder: str, before: str = "2025-04-15 00:00:00") -> DataFrame:
     """The profile table right after the last run that started before ``before``."""
     f = Feed(spark, folder)
