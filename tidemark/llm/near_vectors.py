@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from tidemark.session import checkpointed
 
 TABLES = 10
-PROBES = 8
+PROBES = 16
 BLOCK_VECTORS = 1 << 14
 BLOCK_QUERIES = 1 << 13
 QUERY_CHUNK = 256
