@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import engine, jobs
 from tidemark.plans.feed import Feed
 from tidemark.sources.store import TableStore
-from tidemark.spec import MEMBERSHIP, PROFILE
+from tidemark.spec import MEMBERSHIP, PROFILE, PROFILE_WITH_NOTES
 from tidemark.streaming import jobs as streams
 
 MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -88,3 +88,40 @@ def test_audit_of_every_run_equals_the_bulk_fold(spark, sf0001):
                 delta = len({v[2:] for v in own if v.action != "NOOP"})
             want[run.run_id] = (spec.name, raw[run.run_id], len(own), by_action["INSERT"], by_action["UPDATE"], by_action["NOOP"], current, delta)
     assert {r[0]: tuple(r[1:]) for r in engine.per_run_change_summary(spark, sf0001).collect()} == want
+
+
+def test_rebuilt_table_equals_the_lost_one(spark, store, tmp_path):
+    runs = [(h, PROFILE.name, at(h)) for h in (2, 4, 6, 8)]
+    for hour, names in ((1, {"1": "a", "2": "b"}), (3, {"1": "a", "2": "c"}), (5, {"": "x"}), (9, {"1": "later"})):
+        load(spark, store, hour, names)
+        if hour < 9:
+            jobs.process_run(spark, store, PROFILE, at(hour + 1))
+        done = spark.createDataFrame([r for r in runs if r[0] <= min(hour + 1, 8)], "run_id long, entity string, started_at timestamp_ntz")
+        rebuilt = TableStore(spark, str(tmp_path / f"rebuilt-{hour}"))
+        jobs.rebuild(store, PROFILE, rebuilt, done)
+        assert state(rebuilt) == state(store)
+    jobs.process_run(spark, store, PROFILE, at(10))
+    rebuilt.read_raw = store.read_raw  # goes on over the same raw log
+    jobs.process_run(spark, rebuilt, PROFILE, at(10))
+    assert state(rebuilt) == state(store) and state(store)["1", 9][:3] == ("UPDATE", "CURRENT", True)
+
+
+def test_extended_schema_fills_stored_and_later_versions(spark, store):
+    # Made-up scores, notes and ids of the kinds that senders deliver.
+    sent = {"1": ('57', '"n"', '[{"id":"7","city":"Oslo"}]'), "2": ('57.0', '5', '[{"id":1.5},null]'), "3": ('"57"', 'null', '"none"')}
+    def deliver(hour, extra):
+        lines = [(i, f'{{"source_type":"shop","source_id":"{k}","last_name":"{hour}","loyalty_score":{s},"notes":{n},"addresses":{a}}}') for i, (k, (s, n, a)) in enumerate(extra.items())]
+        jobs.load_lines(spark, store, PROFILE, f"b{hour}", spark.createDataFrame(lines, "line_no long, line string"), at(hour))
+    assert jobs.retype(store, PROFILE, PROFILE_WITH_NOTES) is None
+    deliver(1, sent)
+    jobs.process_run(spark, store, PROFILE, at(2))
+    before, old = state(store), store.read_table(PROFILE).select("source_id", "customer_profile.last_name", "customer_profile.addresses.city").collect()
+    jobs.retype(store, PROFILE, PROFILE_WITH_NOTES)
+    assert state(store) == before
+    assert sorted(store.read_table(PROFILE).select("source_id", "customer_profile.last_name", "customer_profile.addresses.city").collect()) == sorted(old)
+    load(spark, store, 3, {"1": "without"})
+    deliver(4, {"4": sent["1"]})
+    jobs.process_run(spark, store, PROFILE_WITH_NOTES, at(5))
+    rows = store.read_table(PROFILE_WITH_NOTES).select("source_id", F.hour("valid_from"), "customer_profile.loyalty_score", "customer_profile.notes", "customer_profile.addresses.id").collect()
+    assert {r[:2]: r[2:] for r in rows} == {
+        ("1", 1): (57.0, "n", [7]), ("2", 1): (57.0, "5", [None, None]), ("3", 1): (None, None, None), ("1", 3): (None, None, None), ("4", 4): (57.0, "n", [7])}

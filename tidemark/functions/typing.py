@@ -83,6 +83,8 @@ def read_scalar(v: Column, kind: Column, dtype: T.DataType) -> Column:
         return read_string(v, kind)
     if isinstance(dtype, T.IntegerType):
         return read_int(v, kind)
+    if isinstance(dtype, T.DoubleType):
+        return F.when(kind == "number", F.try_variant_get(v, "$", "double"))
     if isinstance(dtype, T.BooleanType):
         return read_boolean(v, kind)
     if isinstance(dtype, T.DateType):

@@ -7,7 +7,8 @@ bookkeeping columns; only the keys and the payload struct differ.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -43,6 +44,15 @@ class EntitySpec:
     def struct_name(self) -> str:
         return self.name
 
+    def extended(self, fields: Sequence[T.StructField] = (), elements: Mapping[str, Sequence[T.StructField]] | None = None) -> EntitySpec:
+        """The entity with further payload ``fields`` after the present ones, and
+        with further fields before those in the elements of the lists named in ``elements``."""
+        def wider(f: T.StructField) -> T.StructField:
+            more = (elements or {}).get(f.name)
+            return T.StructField(f.name, T.ArrayType(T.StructType([*more, *f.dataType.elementType.fields]))) if more else f
+
+        return replace(self, payload=T.StructType([*map(wider, self.payload.fields), *fields]))
+
     def raw_schema(self) -> T.StructType:
         return RAW_SCHEMA
 
@@ -129,6 +139,12 @@ PROFILE = EntitySpec(
     payload=PROFILE_PAYLOAD,
 )
 
+# Profiles with fields that senders already deliver beyond the first schema.
+PROFILE_WITH_NOTES = PROFILE.extended(
+    [T.StructField("loyalty_score", T.DoubleType()), T.StructField("notes", T.StringType())],
+    {"addresses": [T.StructField("id", T.IntegerType())]},
+)
+
 MEMBERSHIP = EntitySpec(
     name="membership",
     keys=(
