@@ -13,7 +13,7 @@ next ones.  Both ways give the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,21 +103,34 @@ def keyed_sequence(
     return large.unionByName(_by_key(df.join(hot.select(*keys), keys, "left_anti"), keys, order, prev, nxt))
 
 
-def keyed_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *,
-                      segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
-    """Adds ``out``: the largest ``value`` among a key's rows up to and
-    including this one, in ``order`` (a dense 1-based position per key).
+def _keyed_running(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, fold: Callable, joined: Callable, segment_rows: int) -> DataFrame:
+    """Adds ``out``: ``fold`` of ``value`` over a key's rows up to and including
+    this one, in ``order`` (a dense 1-based position per key).
 
     Rows are cut into segments of ``segment_rows`` consecutive positions;
-    the running max is a window within a segment plus the max of the key's
+    the result is a window within a segment, ``joined`` with that of the key's
     earlier segments, taken from a small per-segment summary.
     """
     keys = list(keys)
     d = df.withColumn("_seg", F.floor((F.col(order) - 1) / F.lit(segment_rows)))
     within = Window.partitionBy(*keys, "_seg").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_in", F.max(value).over(within))
-    seg = d.groupBy(*keys, "_seg").agg(F.max(value).alias("_segmax"))
+    d = d.withColumn("_in", fold(value).over(within))
+    seg = d.groupBy(*keys, "_seg").agg(fold(value).alias("_whole"))
     before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.select(*keys, "_seg", F.max("_segmax").over(before).alias("_before"))
+    seg = seg.select(*keys, "_seg", fold("_whole").over(before).alias("_before"))
     j = d.join(seg, [*keys, "_seg"])
-    return j.withColumn(out, F.greatest("_in", "_before")).drop("_seg", "_in", "_before")
+    return j.withColumn(out, joined(F.col("_in"), F.col("_before"))).drop("_seg", "_in", "_before")
+
+
+def keyed_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *,
+                      segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Adds ``out``: the largest ``value`` among a key's rows up to and
+    including this one, in ``order`` (a dense 1-based position per key)."""
+    return _keyed_running(df, keys, order, value, out, F.max, F.greatest, segment_rows)
+
+
+def keyed_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, *,
+                      segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Adds ``out``: the sum of ``value``, never null, over a key's rows up to and
+    including this one, in ``order`` (a dense 1-based position per key)."""
+    return _keyed_running(df, keys, order, value, out, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)), segment_rows)
