@@ -65,12 +65,16 @@ def test_components_of_long_chains_and_stars(spark):
 def test_equal_json_values_have_equal_payloads(spark):
     # Made-up spellings; each group holds one value.
     groups = [["100", "1e2", "100.0", "1.0E+2"], ["1.5", "15e-1", "0.15e1"], ["0.00001", "1E-5"], ["10000000000", "1e10"], ["0", "-0e0"],
+              ["1e40", "1" + "0" * 40, "1" + "0" * 40 + ".00"], ["1e100", "1" + "0" * 100], ["1" * 41, "1" * 41 + ".0"], ["1" * 40 + "2"],
+              ["-" + "1" * 41], ['"' + "1" * 41 + '"'], ["0." + "1" * 41, "0." + "1" * 41 + "0"], ["0." + "1" * 40 + "2"], ["7", "7." + "0" * 50],
               ['["a\\\\",100]', '["a\\\\",1e2]'], ['["\\",1e2",2]', '["\\",1e2",0.2e1]']]
     lines = [(i, f'{{"a": {x}}}') for i, group in enumerate(groups) for x in group]
     parsed = ingest.parse_lines(spark.createDataFrame(lines, "g int, line string"))
     hashes = parsed.groupBy("g").agg(F.count_distinct("payload_hash"), F.min("payload_hash")).collect()
     assert [r[1] for r in hashes] == [1] * len(groups) and len({r[2] for r in hashes}) == len(groups)
-    broken = spark.createDataFrame([(f'{{"a":{x}}}',) for x in ("1e2e3", "1e2.5", "01e2", "1.e2")], "line string")
+    exact = parsed.where(F.col("line") == '{"a": ' + "1" * 41 + "}").first()
+    assert exact.payload == '{"a":' + "1" * 41 + "}"
+    broken = spark.createDataFrame([(f'{{"a":{x}}}',) for x in ("1e2e3", "1e2.5", "01e2", "1.e2", "0" + "1" * 41, "{" + "1" * 41 + ":2}")], "line string")
     assert {r.kind for r in ingest.parse_lines(broken).collect()} == {"malformed"}
 
 

@@ -20,12 +20,19 @@ from tidemark.functions.typing import kind_of
 from tidemark.spec import LINEAGE_FIELD, RESERVED_FIELDS
 
 
-# A JSON number with an exponent of one or two digits: sign, whole part, fraction, exponent.
-_EXPONENT_NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([+-]?0*[0-9]{1,2})$"
+# A JSON number with an exponent of up to three digits: sign, whole part, fraction, exponent.
+_EXPONENT_NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([+-]?0*[0-9]{1,3})$"
 # Where such a number may stand in a line; strings can hold it as well.
 _MAYBE_EXPONENT = r"[:\[,][ \t\r\n]*-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]"
 
 
+# A JSON number without exponent, and text that may hold one of more digits than a variant keeps.
+_PLAIN_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
+_MAYBE_LONG = "[0-9.]{39}"
+# Set before the digits of a long number while it travels as a string, in JSON's own escape.
+_LONG_MARK = r"\u0003"
+
+
 def _plain_number(token: Column) -> Column:
     """``15e-1`` as ``1.5``; any other token as it is."""
     part = lambda i: F.regexp_extract(token, _EXPONENT_NUMBER, i)
@@ -37,21 +44,37 @@ def _plain_number(token: Column) -> Column:
     return F.when(token.rlike(_EXPONENT_NUMBER), plain).otherwise(token)
 
 
+def _exact_number(token: Column) -> Column:
+    """The number written out; as a marked string if it has over 38 digits, which a variant would round."""
+    plain = _plain_number(token)
+    short = F.when(plain.contains("."), F.regexp_replace(plain, r"\.?0+$", "")).otherwise(plain)
+    long = F.length(F.translate(short, "-.", "")) > 38
+    exact = F.when(long, F.concat(F.lit('"' + _LONG_MARK), short, F.lit('"'))).otherwise(short)
+    return F.when(plain.rlike(_PLAIN_NUMBER), exact).otherwise(plain)
+
+
+def _json_text(value: Column) -> Column:
+    """Canonical JSON text, with long numbers as numbers again."""
+    return F.regexp_replace(F.to_json(value), r'"\\u0003(-?[0-9.]{39,})"', "$1")
+
+
 def plain_numbers(line: Column) -> Column:
-    """The line with exponent numbers outside strings written out.
+    """The line with exponent numbers outside strings written out, and long ones kept exactly.
 
     The parser reads ``1e2`` as a double and ``100`` as an integer, which it
     renders differently.  Escaped backslashes and quotes are set aside as
     control characters, which JSON text can't hold, so the remaining quotes
     split the line into strings (odd parts) and structure (even parts).
-    Numbers with longer exponents are doubles in either spelling.
+    Numbers with longer exponents don't fit a double either.  A part with a
+    number before a colon is no JSON and stays as it is.
     """
     masked = F.replace(F.replace(line, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
     tokens = lambda part: F.regexp_extract_all(part, F.lit("[-+0-9.eE]++|[^-+0-9.eE]++"), F.lit(0))
     parts = F.transform(F.split(masked, '"', -1), lambda part, i: F.when(
-        (i % 2 == 0) & part.rlike("[0-9][eE]"), F.array_join(F.transform(tokens(part), _plain_number), "")).otherwise(part))
+        (i % 2 == 0) & part.rlike(f"[0-9][eE]|{_MAYBE_LONG}") & ~part.rlike(r"[0-9][ \t\r\n]*:"),
+        F.array_join(F.transform(tokens(part), _exact_number), "")).otherwise(part))
     plain = F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
-    return F.when(line.rlike(_MAYBE_EXPONENT) & ~line.rlike(r"[\x01\x02]"), plain).otherwise(line)
+    return F.when(line.rlike(f"{_MAYBE_EXPONENT}|{_MAYBE_LONG}") & ~line.rlike(r"[\x01\x02]"), plain).otherwise(line)
 
 
 def wrapped_objects(line: Column) -> Column:
@@ -77,13 +100,13 @@ def object_of(line: Column, values: Column) -> Column:
 
 def record_text(obj: Column) -> Column:
     """The whole record as canonical JSON text."""
-    return F.to_json(obj)
+    return _json_text(obj)
 
 
 def canonical_payload(obj: Column) -> Column:
     """The record without its reserved top-level names, as canonical JSON text."""
     reserved = F.array(*[F.lit(n) for n in RESERVED_FIELDS])
-    return F.to_json(F.map_filter(obj, lambda k, v: ~F.array_contains(reserved, k)))
+    return _json_text(F.map_filter(obj, lambda k, v: ~F.array_contains(reserved, k)))
 
 
 def payload_hash(payload: Column) -> Column:
@@ -108,4 +131,4 @@ def lineage_kind(obj: Column, kind: Column) -> Column:
 
 def lineage_metadata(value: Column, kind: Column) -> Column:
     """The lineage object as canonical JSON text, '{}' when absent or not an object."""
-    return F.when(kind == "object", F.to_json(value)).otherwise(F.lit("{}"))
+    return F.when(kind == "object", _json_text(value)).otherwise(F.lit("{}"))
