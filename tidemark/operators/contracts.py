@@ -255,16 +255,17 @@ def as_sent(model: Model, schema: T.StructType) -> Model:
     return Model((*fields, *[typed(name, kind, None) for name, kind in of.items()]), model.record_rules)
 
 
-def with_verdict(docs: DataFrame, model: Model) -> DataFrame:
-    """Adds ``violation_rows`` (field-rule violations), ``violations`` (broken
-    rule names) and ``valid``.
-
-    Field rules are reported together; record rules are judged only when
-    every field rule holds, in order, and the first broken one is reported.
-    Any field violation inside a list element or lineage object also breaks
-    the nested-elements rule.
+def verdict(model: Model) -> dict[str, Column]:
+    """The columns that judge documents by ``model``, each of which may use those before it.
+
+    ``violation_rows`` lists broken field rules, ``violations`` the names of
+    broken rules, and ``valid`` says that there are none.  Field rules are
+    reported together; record rules are judged only when every field rule
+    holds, in order, and the first broken one is reported.  Any field violation
+    inside a list element or lineage object also breaks the nested-elements
+    rule.  Build them once to judge many tables, as that takes longer than
+    judging a small one.
     """
-    d = docs.withColumn("violation_rows", violations(model))
     names = F.array_distinct(F.transform("violation_rows", lambda v: v.getField("rule")))
     nested = F.when(F.exists("violation_rows", lambda v: v.getField("element").isNotNull()), F.array(F.lit(NESTED))).otherwise(
         F.array().cast("array<string>"))
@@ -272,8 +273,23 @@ def with_verdict(docs: DataFrame, model: Model) -> DataFrame:
     record = F.array().cast("array<string>")
     for rule in reversed(model.record_rules):
         record = F.when(F.coalesce(rule.broken(), F.lit(False)), F.array(F.lit(rule.name))).otherwise(record)
-    d = d.withColumn("violations", F.when(F.size(field_rules) > 0, field_rules).otherwise(record))
-    return d.withColumn("valid", F.size("violations") == 0)
+    return {
+        "violation_rows": violations(model),
+        "violations": F.when(F.size(field_rules) > 0, field_rules).otherwise(record),
+        "valid": F.size("violations") == 0,
+    }
+
+
+def with_verdict(docs: DataFrame, model: Model) -> DataFrame:
+    """Adds the columns of :func:`verdict`."""
+    return judged(docs, verdict(model))
+
+
+def judged(docs: DataFrame, by: dict[str, Column]) -> DataFrame:
+    """``docs`` with the columns of a :func:`verdict` made before."""
+    for name, column in by.items():
+        docs = docs.withColumn(name, column)
+    return docs
 
 
 def details(model: Model) -> Column:
