@@ -39,7 +39,7 @@ def store(spark, tmp_path):
     return s
 
 
-def test_runs_keep_history_and_compaction_continues(spark, store):
+def test_runs_keep_history_and_compaction_continues(spark, store, tmp_path):
     load(spark, store, 1, {"1": "a", "2": "b"})
     jobs.process_run(spark, store, PROFILE, at(2))
     assert state(store) == {("1", 1): ("INSERT", "CURRENT", True, None), ("2", 1): ("INSERT", "CURRENT", True, None)}
@@ -51,14 +51,18 @@ def test_runs_keep_history_and_compaction_continues(spark, store):
     assert state(store) == second
     assert not jobs.process_run(spark, store, PROFILE, at(5)).new_raw and state(store) == second
 
-    before = store.entity_dir(PROFILE.name)
-    jobs.compact(store, PROFILE)
-    assert store.entity_dir(PROFILE.name) != before and state(store) == second
+    before, folder = store, str(tmp_path / "compacted")
+    store = jobs.compact(before, PROFILE, folder)
+    assert state(store) == state(before) == second
+    assert {r[0] for r in spark.read.parquet(folder).select("status").distinct().collect()} == {"CURRENT", "HISTORICAL"}
+    with pytest.raises(ValueError, match="already holds a table"):
+        jobs.compact(before, PROFILE, folder)
 
     load(spark, store, 6, {"3": "d", "1": "z"})
     jobs.process_run(spark, store, PROFILE, at(7))
     assert state(store) == second | {("1", 3): ("NOOP", "HISTORICAL", False, 6), ("2", 3): ("UPDATE", "CURRENT", False, None),
                                      ("1", 6): ("UPDATE", "CURRENT", True, None), ("3", 6): ("INSERT", "CURRENT", True, None)}
+    assert state(before) == second
 
 
 def test_stream_ignores_stopped_loads(spark, store, tmp_path):
@@ -106,17 +110,17 @@ def test_rebuilt_table_equals_the_lost_one(spark, store, tmp_path):
     assert state(rebuilt) == state(store) and state(store)["1", 9][:3] == ("UPDATE", "CURRENT", True)
 
 
-def test_extended_schema_fills_stored_and_later_versions(spark, store):
+def test_extended_schema_fills_stored_and_later_versions(spark, store, tmp_path):
     # Made-up scores, notes and ids of the kinds that senders deliver.
     sent = {"1": ('57', '"n"', '[{"id":"7","city":"Oslo"}]'), "2": ('57.0', '5', '[{"id":1.5},null]'), "3": ('"57"', 'null', '"none"')}
     def deliver(hour, extra):
         lines = [(i, f'{{"source_type":"shop","source_id":"{k}","last_name":"{hour}","loyalty_score":{s},"notes":{n},"addresses":{a}}}') for i, (k, (s, n, a)) in enumerate(extra.items())]
         jobs.load_lines(spark, store, PROFILE, f"b{hour}", spark.createDataFrame(lines, "line_no long, line string"), at(hour))
-    assert jobs.retype(store, PROFILE, PROFILE_WITH_NOTES) is None
+    assert jobs.retype(store, PROFILE, PROFILE_WITH_NOTES, str(tmp_path / "unused")) is store
     deliver(1, sent)
     jobs.process_run(spark, store, PROFILE, at(2))
     before, old = state(store), store.read_table(PROFILE).select("source_id", "customer_profile.last_name", "customer_profile.addresses.city").collect()
-    jobs.retype(store, PROFILE, PROFILE_WITH_NOTES)
+    store = jobs.retype(store, PROFILE, PROFILE_WITH_NOTES, str(tmp_path / "extended"))
     assert state(store) == before
     assert sorted(store.read_table(PROFILE).select("source_id", "customer_profile.last_name", "customer_profile.addresses.city").collect()) == sorted(old)
     load(spark, store, 3, {"1": "without"})

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tidemark.spec import RAW_SCHEMA, EntitySpec
 _STORED_RAW = T.StructType([*RAW_SCHEMA.fields, T.StructField("load_us", T.LongType())])
 _UNIT = re.compile(r"^unit=(\d+)-[0-9a-f]+$")
 _RUN = re.compile(r"^run=(\d+)-[0-9a-f]+$")
-_GENERATION = re.compile(r"^gen=(\d+)(?:\.(\d+))?$")
+_GENERATION = re.compile(r"^gen=(\d+)$")
 
 
 class FileSystem:
@@ -78,33 +79,44 @@ class RunUnit:
 
 
 class TableStore:
-    """The raw log and entity table of every entity under one root folder."""
+    """The raw log and entity table of every entity under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``tables`` names the folders of entity tables kept elsewhere, such as compacted ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = dict(tables or {})
         self.fs = FileSystem(spark)
         self._finished: set[str] = set()  # markers seen before; they stay
         self._raw: dict[str, tuple[list[str], DataFrame]] = {}
 
     # -- naming ----------------------------------------------------------------
-    # Tables live in generations, gen=<n> or gen=<n>.<rewrite>; creating with
-    # ``replace`` starts a new <n>, compaction a new rewrite of the entity
-    # table over the same raw log.  Readers use the newest, so nothing is deleted.
-    def _generation(self, entity: str) -> tuple[int, int]:
+    # Creating a table with ``replace`` starts a new folder gen=<n>, and readers
+    # use the newest, so nothing is deleted.
+    def _generation(self, entity: str) -> int:
         found = [_GENERATION.match(n) for n in self.fs.list_dirs(f"{self.root}/{entity}")]
-        return max(((int(m.group(1)), int(m.group(2) or 0)) for m in found
-                    if m and self.fs.exists(f"{self.root}/{entity}/{m.group(0)}/_CREATED")), default=(0, 0))
+        return max((int(m.group(1)) for m in found if m and self.fs.exists(f"{self.root}/{entity}/{m.group(0)}/_CREATED")), default=0)
 
     def raw_dir(self, entity: str) -> str:
-        return f"{self.root}/raw_{entity}/gen={self._generation(entity)[0]}"
+        return f"{self.root}/raw_{entity}/gen={self._generation(entity)}"
 
     def entity_dir(self, entity: str) -> str:
-        n, rewrite = self._generation(entity)
-        return self._entity_path(entity, n, rewrite)
+        return self.tables.get(entity) or f"{self.root}/{entity}/gen={self._generation(entity)}"
+
+    def with_table(self, spec: EntitySpec, folder: str, rows: DataFrame) -> TableStore:
+        """Writes ``rows``, the whole entity table laid out anew, to ``folder`` and
+        returns the store that reads it there and continues it.
 
-    def _entity_path(self, entity: str, n: int, rewrite: int) -> str:
-        return f"{self.root}/{entity}/gen={n}" + (f".{rewrite}" if rewrite else "")
+        This store and its table stay as they are.  A folder that already
+        holds a table is refused.
+        """
+        moved = TableStore(self.spark, self.root, {**self.tables, spec.name: folder.rstrip("/")})
+        if moved.runs(spec.name):
+            raise ValueError(f"{folder} already holds a table")
+        moved.write_run(spec, self.runs(spec.name)[-1].seq, rows)
+        return moved
 
     def _committed(self, folder: str, pattern: re.Pattern) -> list[tuple[int, str]]:
         out = []
@@ -117,13 +129,13 @@ class TableStore:
 
     # -- tables ------------------------------------------------------------------
     def exists(self, entity: str) -> bool:
-        return self._generation(entity) > (0, 0)
+        return self._generation(entity) > 0
 
     def create(self, spec: EntitySpec, *, replace: bool = False) -> bool:
         """Creates the entity's raw log and entity table, empty.  Existing
         tables are kept unless ``replace``, which starts a new, empty
         generation; the old one stays on disk, unread."""
-        gen, _ = self._generation(spec.name)
+        gen = self._generation(spec.name)
         if gen and not replace:
             return False
         nxt = gen + 1
@@ -133,6 +145,7 @@ class TableStore:
         for marker in (f"{raw}/_CREATED", f"{ent}/_CREATED"):  # an earlier attempt may have left the first
             if not self.fs.exists(marker):
                 self.fs.touch(marker)
+        self.tables.pop(spec.name, None)
         return True
 
     # -- raw log -----------------------------------------------------------------
@@ -204,18 +217,3 @@ class TableStore:
         unit = f"{self.entity_dir(spec.name)}/run={seq:010d}-{uuid.uuid4().hex[:12]}"
         rows.select(*spec.entity_schema().fieldNames()).write.partitionBy("status").parquet(unit)
         return unit
-
-    def rewrite(self, spec: EntitySpec, rows: DataFrame) -> str:
-        """Writes ``rows``, the whole entity table laid out anew, as one run unit
-        of a new generation and then switches readers to it.  Later runs
-        continue there; the states after earlier runs stay in the old one.
-        A stopped rewrite is never read; its retry takes the next generation."""
-        last = self.runs(spec.name)[-1].seq
-        n, _ = self._generation(spec.name)
-        found = [_GENERATION.match(name) for name in self.fs.list_dirs(f"{self.root}/{spec.name}")]
-        used = max(int(m.group(2) or 0) for m in found if m and int(m.group(1)) == n)
-        target = self._entity_path(spec.name, n, used + 1)
-        unit = f"{target}/run={last:010d}-{uuid.uuid4().hex[:12]}"
-        rows.select(*spec.entity_schema().fieldNames()).write.partitionBy("status").parquet(unit)
-        self.fs.touch(f"{target}/_CREATED")
-        return unit
