@@ -129,3 +129,12 @@ def test_extended_schema_fills_stored_and_later_versions(spark, store, tmp_path)
     rows = store.read_table(PROFILE_WITH_NOTES).select("source_id", F.hour("valid_from"), "customer_profile.loyalty_score", "customer_profile.notes", "customer_profile.addresses.id").collect()
     assert {r[:2]: r[2:] for r in rows} == {
         ("1", 1): (57.0, "n", [7]), ("2", 1): (57.0, "5", [None, None]), ("3", 1): (None, None, None), ("1", 3): (None, None, None), ("4", 4): (57.0, "n", [7])}
+
+
+@pytest.mark.parametrize("segment_rows", [1, 100])
+def test_runs_with_few_and_many_rows_agree(spark, store, segment_rows):
+    for hour, names in ((1, {"1": "a", "2": "b"}), (3, {"1": "a", "2": "c"})):
+        load(spark, store, hour, names)
+        jobs.process_run(spark, store, PROFILE, at(hour + 1), segment_rows=segment_rows)
+    assert state(store) == {("1", 1): ("INSERT", "HISTORICAL", False, 3), ("2", 1): ("INSERT", "HISTORICAL", False, 3),
+                            ("1", 3): ("NOOP", "CURRENT", False, None), ("2", 3): ("UPDATE", "CURRENT", True, None)}
