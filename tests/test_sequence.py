@@ -1,12 +1,15 @@
 """Per-key ordering against brute force, with and without hot keys."""
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import history
 from tidemark.operators.sequence import keyed_sequence, with_segments
 from tidemark.plans.events import events_feed
+from tidemark.spec import PROFILE
 
 SEGMENT_ROWS = 50
 
@@ -86,3 +89,14 @@ def test_busy_day_keeps_events_without_an_id(spark):
         "if(id < 3, null, id) event_id", "id % 7 user_id", "'view' event_type", "timestamp_ntz'2024-01-01 10:00:00' ts")
     feed = events_feed(events)
     assert feed.count() == feed.select("batch_offset").distinct().count() == (1 << 16) + 10
+
+
+def test_fold_orders_versions_without_their_payloads(spark, monkeypatch):
+    seen, place = [], history.keyed_sequence
+    monkeypatch.setattr(history, "keyed_sequence", lambda df, *a, **k: (seen.append(df.columns), place(df, *a, **k))[1])
+    rows = [("b", i, dt.datetime(2024, 1, 1, i), h, '{"last_name":"%s"}' % h, "shop", "1") for i, h in enumerate("aab")]
+    raw = spark.createDataFrame(rows, "batch_id string, batch_offset long, ingestion_timestamp timestamp_ntz, payload_hash string, payload string, source_type string, source_id string")
+    out = history.fold(history.with_typed(raw.withColumn("metadata", F.lit("{}")), PROFILE), PROFILE, segment_rows=2)
+    found = out.orderBy("batch_offset").select("action", "status", "delta", "customer_profile.last_name").collect()
+    assert [tuple(r) for r in found] == [("INSERT", "HISTORICAL", False, "a"), ("NOOP", "HISTORICAL", False, "a"), ("UPDATE", "CURRENT", True, "b")]
+    assert seen and not any({"payload", "customer_profile"} & set(columns) for columns in seen)
