@@ -1,6 +1,7 @@
 """Loads, runs, compaction and the streaming fold over a small store of made-up customers."""
 
 import datetime as dt
+import threading
 from collections import Counter
 
 import pytest
@@ -131,6 +132,24 @@ def test_extended_schema_fills_stored_and_later_versions(spark, store, tmp_path)
         ("1", 1): (57.0, "n", [7]), ("2", 1): (57.0, "5", [None, None]), ("3", 1): (None, None, None), ("1", 3): (None, None, None), ("4", 4): (57.0, "n", [7])}
 
 
+def test_files_are_staged_ahead_and_loaded_in_turn(spark, store):
+    staged = threading.Barrier(2, timeout=60)  # passed only if both files are staged at once
+
+    def delivery(batch, hour, text, meet=False):
+        def lines():
+            if meet:
+                staged.wait()
+            return spark.createDataFrame([(0, text)], "line_no long, line string")
+        return jobs.Delivery(PROFILE, batch, at(hour), lines)
+
+    files = [delivery("a", 1, '{"x":1}', True), delivery("b", 2, "{", True), delivery("a", 3, '{"x":2}'), delivery("b", 4, '{"x":3}')]
+    with jobs.loader(spark, store, files) as load_next:
+        assert store.read_raw(PROFILE.name).isEmpty()
+        assert [load_next(f).decision for f in files] == ["loaded", "refused_malformed", "skipped_loaded", "loaded"]
+    assert sorted(r.payload for r in store.read_raw(PROFILE.name).collect()) == ['{"x":1}', '{"x":3}']
+    assert not store.has_batch(MEMBERSHIP.name, "a")
+
+
 @pytest.mark.parametrize("segment_rows", [1, 100])
 def test_runs_with_few_and_many_rows_agree(spark, store, segment_rows):
     for hour, names in ((1, {"1": "a", "2": "b"}), (3, {"1": "a", "2": "c"})):
