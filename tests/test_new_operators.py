@@ -127,6 +127,15 @@ def test_uncastable_against_brute_force(spark):
         assert got == _brute_uncastable(r["payload"], r["t"].asDict(recursive=True), PROFILE.payload), r["payload"]
 
 
+def test_unreadable_values_are_found_in_a_parsed_payload(spark):
+    # A made-up birthday that is no date.
+    df = spark.createDataFrame([('{"source_type":"a","birthday":"soon"}',)], "payload string")
+    typed = typing.with_typed(df, "payload", PROFILE.payload, "t").withColumn("v", F.parse_json("payload"))
+    found = typing.uncastable_in(F.col("v"), F.col("t"), PROFILE.payload)
+    assert "parse_json" not in str(found)
+    assert [tuple(h) for h in typed.select(found).first()[0]] == [("birthday", '"soon"')]
+
+
 def test_file_line_offsets_exact_across_splits(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     want = {}
