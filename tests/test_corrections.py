@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 from tidemark.plans import versions
+from tidemark.plans.feed import Feed
+from tidemark.spec import PROFILE
 
 DAY = dt.datetime(2025, 1, 1)
 
@@ -34,3 +38,14 @@ def test_without_corrections_nothing_changes(spark, tmp_path):
     folder = feed(spark, tmp_path / "feed", [("a", [line(1, "x"), line(2, "y")]), ("b", [line(1, "x")]), ("c", [line("", "z")])])
     got, want = versions.corrected_history_replay(spark, folder).drop("delivery_id"), versions.rebuild_history_from_raw(spark, folder)
     assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_one_large_load_is_spread_over_tasks(spark, tmp_path):
+    folder = feed(spark, tmp_path / "feed", [("a", [line(i, "x") for i in range(400)])])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = Feed(spark, folder).raw(PROFILE.name).inputFiles()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = [pq.ParquetFile(f.removeprefix("file://")).metadata.num_rows for f in files]
+    assert sum(rows) == 400 and max(rows) < 200
