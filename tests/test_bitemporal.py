@@ -39,6 +39,33 @@ def test_periods_equal_what_each_moment_knew(spark, segment_rows):
     assert sorted(map(tuple, got.select("batch_id", "batch_offset", "known_from", "known_to", "valid_from", "valid_to").collect())) == by_moment(rows)
 
 
+ARRIVALS = "customer string, batch_id string, batch_offset long, ingestion_timestamp timestamp_ntz, valid_from timestamp_ntz"
+
+
+def test_many_loads_and_segments(spark):
+    rng = random.Random(9)
+    rows = []
+    for load in range(60):
+        at = DAY + dt.timedelta(days=load + 1)
+        # Mostly sent just before the load, some long before.
+        rows += [(rng.choice("aaaabc"), f"b{load}", i, at, at - dt.timedelta(hours=rng.choice([1, 2, 5, 24, 24 * rng.randrange(1, 60)]))) for i in range(8)]
+    got = bitemporal.known_periods(spark.createDataFrame(rows, ARRIVALS), ["customer"], segment_rows=40)
+    assert sorted(map(tuple, got.select("batch_id", "batch_offset", "known_from", "known_to", "valid_from", "valid_to").collect())) == by_moment(rows)
+
+
+def test_more_loads_need_no_more_jobs(spark):
+    def jobs(loads):
+        rows = [("a", f"b{i}", 0, DAY + dt.timedelta(days=i), DAY + dt.timedelta(days=i)) for i in range(loads)]
+        spark.sparkContext.setJobGroup(f"{loads} loads", "")
+        assert bitemporal.known_periods(spark.createDataFrame(rows, ARRIVALS), ["customer"]).count() == 2 * loads - 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{loads} loads"))
+
+    try:
+        assert jobs(12) == jobs(2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_nothing_arrived(spark):
     none = spark.createDataFrame([], "customer string, batch_id string, batch_offset long, ingestion_timestamp timestamp_ntz, valid_from timestamp_ntz")
     assert bitemporal.known_periods(none, ["customer"]).isEmpty()
