@@ -7,6 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions import typing
+from tidemark.operators import ingest
 from tidemark.plans import engine, jobs
 from tidemark.plans.feed import Feed
 from tidemark.sources.store import TableStore
@@ -157,3 +159,14 @@ def test_runs_with_few_and_many_rows_agree(spark, store, segment_rows):
         jobs.process_run(spark, store, PROFILE, at(hour + 1), segment_rows=segment_rows)
     assert state(store) == {("1", 1): ("INSERT", "HISTORICAL", False, 3), ("2", 1): ("INSERT", "HISTORICAL", False, 3),
                             ("1", 3): ("NOOP", "CURRENT", False, None), ("2", 3): ("UPDATE", "CURRENT", True, None)}
+
+
+def test_columns_of_small_jobs_are_made_once(spark, monkeypatch):
+    line = spark.createDataFrame([('{"source_type":"crm","source_id":"1","last_name":"x"}',)], "line string")
+    shaped = lambda: typing.with_typed(ingest.parse_lines(line), "payload", PROFILE.payload, "p").first()["p"]["last_name"]
+    assert shaped() == "x"
+    made = []
+    for name in ("try_variant_get", "parse_json"):
+        make = getattr(F, name)
+        monkeypatch.setattr(F, name, lambda *a, make=make: (made.append(a), make(*a))[1])
+    assert shaped() == "x" and not made
