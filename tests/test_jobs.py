@@ -11,6 +11,7 @@ from tidemark.functions import typing
 from tidemark.operators import ingest
 from tidemark.plans import engine, jobs
 from tidemark.plans.feed import Feed
+from tidemark.sources import tables
 from tidemark.sources.store import TableStore
 from tidemark.spec import MEMBERSHIP, PROFILE, PROFILE_WITH_NOTES
 from tidemark.streaming import jobs as streams
@@ -170,3 +171,11 @@ def test_columns_of_small_jobs_are_made_once(spark, monkeypatch):
         make = getattr(F, name)
         monkeypatch.setattr(F, name, lambda *a, make=make: (made.append(a), make(*a))[1])
     assert shaped() == "x" and not made
+
+
+def test_a_load_reads_its_own_lines_only(spark, tmp_path):
+    lines = [(i, n, "{}") for i in range(3) for n in range(2)]
+    spark.createDataFrame(lines, "delivery_id long, line_no long, line string").write.parquet(f"{tmp_path}/profile_lines.parquet")
+    own = tables.lines_by_delivery(spark, str(tmp_path), PROFILE.name)
+    assert sorted((r.delivery_id, r.line_no, r.line, r.entity) for r in own.collect()) == [(*x, PROFILE.name) for x in lines]
+    assert {r.f.split("/")[-2] for r in own.where("delivery_id = 1").select(F.col("_metadata.file_path").alias("f")).collect()} == {"delivery_id=1"}
