@@ -179,3 +179,23 @@ def test_a_load_reads_its_own_lines_only(spark, tmp_path):
     own = tables.lines_by_delivery(spark, str(tmp_path), PROFILE.name)
     assert sorted((r.delivery_id, r.line_no, r.line, r.entity) for r in own.collect()) == [(*x, PROFILE.name) for x in lines]
     assert {r.f.split("/")[-2] for r in own.where("delivery_id = 1").select(F.col("_metadata.file_path").alias("f")).collect()} == {"delivery_id=1"}
+
+
+def test_a_backlog_of_runs_leaves_what_single_runs_leave(spark, store, tmp_path):
+    one_by_one = TableStore(spark, str(tmp_path / "single"))
+    one_by_one.create(PROFILE)
+    for hour, names in ((1, {"1": "a", "2": "b"}), (3, {"1": "a", "2": "c"}), (5, {"": "no key"}), (8, {"1": "z", "3": "d"}), (9, {"1": "y"}), (10, {"4": "at the start"})):
+        for s in (store, one_by_one):
+            load(spark, s, hour, names)
+    starts = [at(h) for h in (2, 4, 6, 7, 10, 11, 12)]
+    want = [jobs.process_run(spark, one_by_one, PROFILE, s) for s in starts]
+    jobs.process_run(spark, store, PROFILE, starts[0])
+    got = jobs.process_runs(spark, store, PROFILE, starts[1:])
+    assert [(r.watermark, r.new_raw) for r in got] == [(r.watermark, r.new_raw) for r in want[1:]]
+    after = lambda s, seq: sorted(map(str, s.read_table(PROFILE, upto_seq=seq).collect()))
+    ours, theirs = ([r.seq for r in s.runs(PROFILE.name)] for s in (store, one_by_one))
+    assert len(ours) == len(theirs) == 6
+    for a, b in zip(ours, theirs):
+        assert after(store, a) == after(one_by_one, b)
+    # Every current row is written by the backlog's last run only.
+    assert [spark.read.parquet(f"{r.path}/status=CURRENT").count() for r in store.runs(PROFILE.name) if r.seq in (2, ours[-1])] == [2, 4]
