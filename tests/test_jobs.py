@@ -11,7 +11,7 @@ from tidemark.functions import typing
 from tidemark.operators import ingest
 from tidemark.plans import engine, jobs
 from tidemark.plans.feed import Feed
-from tidemark.sources import tables
+from tidemark.sources import files, tables
 from tidemark.sources.store import TableStore
 from tidemark.spec import MEMBERSHIP, PROFILE, PROFILE_WITH_NOTES
 from tidemark.streaming import jobs as streams
@@ -199,3 +199,20 @@ def test_a_backlog_of_runs_leaves_what_single_runs_leave(spark, store, tmp_path)
         assert after(store, a) == after(one_by_one, b)
     # Every current row is written by the backlog's last run only.
     assert [spark.read.parquet(f"{r.path}/status=CURRENT").count() for r in store.runs(PROFILE.name) if r.seq in (2, ours[-1])] == [2, 4]
+
+
+def test_files_are_parsed_together_and_loaded_one_by_one(spark, store, tmp_path, monkeypatch):
+    # Made-up files: two good ones, a malformed one, one of blank lines, an empty one, and a batch sent again.
+    texts = {1: ("a", '{"x":1}\n\n{"x":2}\n'), 2: ("bad", '{"x":3}\n{\n'), 3: ("blank", " \n\n"), 4: ("none", ""), 5: ("a", '{"x":4}\n'), 6: ("b", '{"x":5}')}
+    landed = []
+    for n, (batch, text) in texts.items():
+        folder = tmp_path / f"landing/entity={PROFILE.name}/delivery_id={n}/load_us={jobs.micros(at(n))}/batch_id={batch}"
+        folder.mkdir(parents=True)
+        (folder / "batch.jsonl").write_text(text)
+        landed.append(files.landed(str(folder / "batch.jsonl")))
+    parsed, parse = [], ingest.parse_lines
+    monkeypatch.setattr(ingest, "parse_lines", lambda lines: (parsed.append(lines), parse(lines))[1])
+    done = engine.load_landed(spark, store, PROFILE, landed)
+    assert [r.decision for r in done] == ["loaded", "refused_malformed", "empty", "empty", "skipped_loaded", "loaded"]
+    assert sorted((r.batch_id, r.batch_offset, r.payload) for r in store.read_raw(PROFILE.name).collect()) == [("a", 0, '{"x":1}'), ("a", 2, '{"x":2}'), ("b", 0, '{"x":5}')]
+    assert len(store.raw_units(PROFILE.name)) == 2 and len(parsed) == 1
