@@ -100,3 +100,9 @@ def test_fold_orders_versions_without_their_payloads(spark, monkeypatch):
     found = out.orderBy("batch_offset").select("action", "status", "delta", "customer_profile.last_name").collect()
     assert [tuple(r) for r in found] == [("INSERT", "HISTORICAL", False, "a"), ("NOOP", "HISTORICAL", False, "a"), ("UPDATE", "CURRENT", True, "b")]
     assert seen and not any({"payload", "customer_profile"} & set(columns) for columns in seen)
+
+
+def test_more_payloads_make_more_tasks(spark):
+    rows = spark.range(100).selectExpr("'b' AS batch_id", "id AS batch_offset")
+    joined = history.with_payloads(rows, rows.withColumn("payload", F.lit("p")), 100, segment_rows=5)
+    assert joined.count() == 100 and joined.rdd.getNumPartitions() == 20
