@@ -216,3 +216,18 @@ def test_files_are_parsed_together_and_loaded_one_by_one(spark, store, tmp_path,
     assert [r.decision for r in done] == ["loaded", "refused_malformed", "empty", "empty", "skipped_loaded", "loaded"]
     assert sorted((r.batch_id, r.batch_offset, r.payload) for r in store.read_raw(PROFILE.name).collect()) == [("a", 0, '{"x":1}'), ("a", 2, '{"x":2}'), ("b", 0, '{"x":5}')]
     assert len(store.raw_units(PROFILE.name)) == 2 and len(parsed) == 1
+
+
+def test_a_stream_parses_the_files_of_a_micro_batch_together(spark, store, tmp_path, monkeypatch):
+    # Made-up files: a good one, a malformed one, and one with the load clock of an earlier one.
+    for n, (hour, batch, text) in enumerate([(1, "a", '{"x":1}\n{"x":2}'), (2, "bad", "{"), (3, "b", '{"x":3}'), (3, "late", '{"x":4}')]):
+        folder = tmp_path / f"landing/entity={PROFILE.name}/delivery_id={n}/load_us={jobs.micros(at(hour))}/batch_id={batch}"
+        folder.mkdir(parents=True)
+        (folder / "batch.jsonl").write_text(text)
+    parsed, parse = [], ingest.parse_lines
+    monkeypatch.setattr(ingest, "parse_lines", lambda lines: (parsed.append(lines), parse(lines))[1])
+    streams.ingest_landed(spark, store, PROFILE, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), files_per_batch=10).awaitTermination()
+    raw = store.read_raw(PROFILE.name).select("batch_id", "batch_offset").collect()
+    refused = {r.batch_id: r.reason for r in spark.read.parquet(streams.rejected_files(store, PROFILE)).collect()}
+    assert len(parsed) == 1 and refused["bad"] == "malformed line" and len(refused) == 2
+    assert {("a", 0), ("a", 1)} < {tuple(r) for r in raw} and len(raw) == 3 and {r.batch_id for r in raw} | set(refused) == {"a", "bad", "b", "late"}
